@@ -8,9 +8,10 @@ Each job takes a session and a folder holding the input tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import filters, matching, splits, summaries
-from .plans import annotate
+from .operators import checks, filters, matching, splits, stats, summaries
+from .plans import annotate, suggest
 from .plans.inputs import load_typed, typed_inputs
 from .sources import reports
 from .sources.ledger import current_ledger
@@ -244,3 +245,113 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = typed_inputs(raw)
     a = annotate.annotate_and_flag(t.items, t.orders, t.ledger)
     return annotate.run_counts(raw, t.items, t.orders, a)
+
+
+# --- combination search ------------------------------------------------------
+
+def recent_items_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.combinations import recent_items
+    return recent_items(load_typed(spark, folder).items, 30)
+
+
+def explain_charges_by_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_typed(spark, folder)
+    return suggest.explain_charges_by_combinations(t.items, t.ledger, 3)
+
+
+def unexplained_charges(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_typed(spark, folder)
+    return suggest.unexplained_charges(t.items, t.ledger, 3)
+
+
+def explain_partial_charges(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.combinations import explain_partial_charges as partial
+    t = load_typed(spark, folder)
+    return partial(t.items, t.orders, t.ledger, 5, 3)
+
+
+def cascade_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_typed(spark, folder)
+    return suggest.cascade_reconcile(t.items, t.orders, t.ledger)
+
+
+def _as_of(ledger: DataFrame):
+    """The run's reference date: the day of the latest saved ledger response,
+    so repeated runs over the same data give the same answer."""
+    row = ledger.agg(F.max("fetched_at").cast("date").alias("d")).first()
+    return row["d"]
+
+
+def suggest_item_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_typed(spark, folder)
+    return suggest.suggest_item_combinations(t.items, t.ledger, _as_of(t.ledger))
+
+
+def find_combinations_for_charge(spark: SparkSession, folder: str) -> DataFrame:
+    """Search up to five items for the largest open shop-card charge of the
+    account with the most open shop-card charges (ties to smaller ids)."""
+    t = load_typed(spark, folder)
+    charges = filters.open_card_charges(t.ledger)
+    busiest = (charges.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+               .orderBy(F.col("n").desc(), F.col("account_id")).first())
+    if busiest is None:
+        return suggest.find_combinations_for_charge(t.items, -1, 0, 5)
+    pick = (charges.where(F.col("account_id") == busiest["account_id"])
+            .orderBy(F.col("amount").asc(), F.col("id")).first())
+    return suggest.find_combinations_for_charge(t.items, busiest["account_id"],
+                                                pick["amount"], 5)
+
+
+# --- checks and statistics ---------------------------------------------------
+
+def split_sum_check(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.split_sum_check(load_typed(spark, folder).ledger)
+
+
+def order_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_typed(spark, folder)
+    return checks.order_total_consistency(t.items, t.orders)
+
+
+def duplicate_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.duplicate_export_lines(load_tables(spark, folder).report_items)
+
+
+def changed_orders_between_exports(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return checks.changed_orders_between_exports(t.report_files, t.report_items)
+
+
+def ledger_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.ledger_version_changes(load_tables(spark, folder).ledger_txns)
+
+
+def charge_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_typed(spark, folder)
+    return stats.charge_lag_quantiles(t.orders, t.ledger)
+
+
+def charge_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_typed(spark, folder)
+    return stats.charge_lag_histogram(t.orders, t.ledger)
+
+
+def latest_report_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return reports.latest_report_per_account(t.report_files, t.report_items, t.report_orders)
+
+
+def review_open_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Open charges of the default card over the 40 days before the latest
+    saved response, leaving out the audiobook payee."""
+    t = load_typed(spark, folder)
+    since = F.date_sub(F.lit(_as_of(t.ledger)), 40)
+    return filters.review_open_charges(t.ledger, since, filters.DEFAULT_CARD, "Audible")
+
+
+def lookback_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines of the week before the latest item order date."""
+    t = load_typed(spark, folder)
+    as_of = t.items.agg(F.max("order_date").alias("d")).first()["d"]
+    return filters.lookback_items(t.items, as_of, 7).select(
+        "account_id", "file_id", "line_no", "order_id", "order_date", "item_total")

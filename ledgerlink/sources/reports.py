@@ -215,3 +215,26 @@ def validate_report_files(report_files: DataFrame, report_items: DataFrame,
                         F.lit(None).cast("bigint"))
                  .otherwise(F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)))
                  .cast("bigint").alias("outside")))
+
+
+# --- newest period export per account --------------------------------------
+
+def latest_report_per_account(report_files: DataFrame, report_items: DataFrame,
+                              report_orders: DataFrame) -> DataFrame:
+    """Per (account, kind): the newest file named as a period export.
+
+    The pick is an aggregate (``max_by``) per (account, kind), which runs
+    partially on the map side; line counts are aggregated per file before the
+    join, so the join sees one row per chosen file.
+    """
+    files = report_files.where(is_period_file("file_name"))
+    latest = files.groupBy("account_id", "report_kind").agg(
+        F.max_by(F.struct("file_id", "file_name", "modified_at"),
+                 F.struct("modified_at", "file_id")).alias("_f"))
+    latest = latest.select("account_id", "report_kind", "_f.*")
+    counts = (report_items.groupBy("file_id").count().withColumn("report_kind", F.lit("items"))
+              .unionByName(report_orders.groupBy("file_id").count()
+                           .withColumn("report_kind", F.lit("orders"))))
+    out = latest.join(counts, ["file_id", "report_kind"], "left")
+    return out.select("account_id", "report_kind", "file_id", "file_name", "modified_at",
+                      F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("line_count"))
