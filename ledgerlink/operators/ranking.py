@@ -6,7 +6,9 @@ computes the same 0-based position without that: rows are range-partitioned
 on (group, order) keys, so a large group is cut into consecutive slices of
 bounded size; each slice numbers its rows, and each slice's offset is the
 number of the group's rows in earlier slices, summed from a table with one
-row per (group, slice).
+row per (group, slice).  The sliced rows are written once to the checkpoint
+folder so the counts and the numbering see the same slices (range bounds come
+from sampling, which two independent scans might not reproduce).
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def position_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
                     name: str = "position", slices: int | None = None) -> DataFrame:
@@ -21,8 +25,8 @@ def position_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     by ``order_cols`` (which must order the group's rows totally)."""
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *group_cols, *order_cols)
-              .withColumn("_slice", F.spark_partition_id()))
+    ranged = cut_lineage(df.repartitionByRange(n, *group_cols, *order_cols)
+                         .withColumn("_slice", F.spark_partition_id()))
     counts = ranged.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     earlier = (Window.partitionBy(*group_cols).orderBy("_slice")
                .rowsBetween(Window.unboundedPreceding, -1))
