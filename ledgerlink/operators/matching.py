@@ -128,3 +128,15 @@ def one_to_one_assignment(charges: DataFrame, orders: DataFrame, days: int = 5)
     if chosen is None:
         return pairs.select(*cols).where(F.lit(False))
     return chosen.select(*cols)
+
+
+def unmatched_charges(charges: DataFrame, orders: DataFrame, days: int = 5) -> DataFrame:
+    """Charges with no order row of equal amount dated within ``days``."""
+    c = charges.select("id", "account_id", "date", "amount")
+    o = orders.where(F.col("total_charged").isNotNull()).select(
+        F.col("account_id").alias("_o_account"), F.col("total_charged").alias("_o_amount"),
+        "order_date")
+    cond = ((c["account_id"] == o["_o_account"]) & (c["amount"] == o["_o_amount"])
+            & c["date"].between(F.date_sub(o["order_date"], days),
+                                F.date_add(o["order_date"], days)))
+    return c.join(o, cond, "left_anti")

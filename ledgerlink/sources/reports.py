@@ -102,25 +102,25 @@ def _has_order_id(c: Column) -> Column:
     return c.isNotNull() & (F.trim(c) != "")
 
 
-def newest_export_lines(report_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Keep each (account_id, order_id)'s lines from its newest export file."""
-    files = report_files.select("file_id", "modified_at")
-    ranked = lines.where(_has_order_id(F.col("order_id"))).join(files, "file_id")
+def newest_file_rows(lines: DataFrame) -> DataFrame:
+    """Keep each (account_id, order_id)'s rows from its newest file, given a
+    ``modified_at`` column on every row; rows without an order id drop out."""
     newest = F.max(F.struct("modified_at", "file_id")).over(
         Window.partitionBy("account_id", "order_id"))
-    return (ranked.withColumn("_newest", newest)
+    return (lines.where(_has_order_id(F.col("order_id")))
+            .withColumn("_newest", newest)
             .where(F.col("file_id") == F.col("_newest.file_id"))
             .drop("_newest"))
 
 
-def ingest_item_reports(report_files: DataFrame, report_items: DataFrame) -> DataFrame:
-    """Typed item lines: newest export per order, exact money, parsed dates.
+def newest_export_lines(report_files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Keep each (account_id, order_id)'s lines from its newest export file."""
+    files = report_files.select("file_id", "modified_at")
+    return newest_file_rows(lines.where(_has_order_id(F.col("order_id"))).join(files, "file_id"))
 
-    Lines with a missing order id or an unreadable date are dropped (see
-    :func:`quarantine_bad_report_lines`); unreadable money becomes null and
-    the line stays.  Duplicated lines inside a file are kept.
-    """
-    kept = newest_export_lines(report_files, report_items)
+
+def type_item_lines(kept: DataFrame) -> DataFrame:
+    """Type already-selected item export lines; unreadable dates drop out."""
     typed = kept.select(
         "account_id", "file_id", "line_no", "order_id",
         parse_report_date("order_date").alias("order_date"), "title",
@@ -129,9 +129,8 @@ def ingest_item_reports(report_files: DataFrame, report_items: DataFrame) -> Dat
     return typed.where(F.col("order_date").isNotNull()).select(*ITEM_COLUMNS)
 
 
-def ingest_order_reports(report_files: DataFrame, report_orders: DataFrame) -> DataFrame:
-    """Typed order charge rows: newest export per order, milliunit money."""
-    kept = newest_export_lines(report_files, report_orders)
+def type_order_lines(kept: DataFrame) -> DataFrame:
+    """Type already-selected order export rows; unreadable dates drop out."""
     typed = kept.select(
         "account_id", "file_id", "line_no", "order_id",
         parse_report_date("order_date").alias("order_date"),
@@ -139,6 +138,21 @@ def ingest_order_reports(report_files: DataFrame, report_orders: DataFrame) -> D
     return typed.where(F.col("order_date").isNotNull()).select(*ORDER_COLUMNS)
 
 
+def ingest_item_reports(report_files: DataFrame, report_items: DataFrame) -> DataFrame:
+    """Typed item lines: newest export per order, exact money, parsed dates.
+
+    Lines with a missing order id or an unreadable date are dropped (see
+    :func:`quarantine_bad_report_lines`); unreadable money becomes null and
+    the line stays.  Duplicated lines inside a file are kept.
+    """
+    return type_item_lines(newest_export_lines(report_files, report_items))
+
+
+def ingest_order_reports(report_files: DataFrame, report_orders: DataFrame) -> DataFrame:
+    """Typed order charge rows: newest export per order, milliunit money."""
+    return type_order_lines(newest_export_lines(report_files, report_orders))
+
+
 def parse_money_columns(report_orders: DataFrame) -> DataFrame:
     """Every money column of the orders export (chosen by name) in milliunits."""
     typed = type_money_columns(
