@@ -355,3 +355,19 @@ def lookback_items(spark: SparkSession, folder: str) -> DataFrame:
     as_of = t.items.agg(F.max("order_date").alias("d")).first()["d"]
     return filters.lookback_items(t.items, as_of, 7).select(
         "account_id", "file_id", "line_no", "order_id", "order_date", "item_total")
+
+
+# --- learned suggestions -----------------------------------------------------
+
+def learn_charge_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested categories for open uncategorised charges with one order."""
+    from .operators.learning import learn_charge_category as learn
+    t = load_typed(spark, folder)
+    return learn(t.items, t.orders, t.ledger)
+
+
+def learn_match_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned probability that each candidate order explains its charge."""
+    from .operators.learning import learn_match_likelihood as learn
+    t = load_typed(spark, folder)
+    return learn(t.items, t.orders, t.ledger)
