@@ -76,7 +76,9 @@ def read_report(spark: SparkSession, path: str, style: str = "space") -> DataFra
     its source file name and modification time from the file metadata.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+           .option("inferSchema", False).option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     raw = raw.select("*", F.col("_metadata.file_name").alias("_source_file"),
                      F.col("_metadata.file_modification_time").alias("_source_modified_at"))
     return normalize_names(raw, style)
