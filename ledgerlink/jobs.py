@@ -276,10 +276,9 @@ def cascade_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_of(ledger: DataFrame):
-    """The run's reference date: the day of the latest saved ledger response,
-    so repeated runs over the same data give the same answer."""
-    row = ledger.agg(F.max("fetched_at").cast("date").alias("d")).first()
-    return row["d"]
+    """The run's reference date: the latest transaction date in the current
+    ledger (the day the data describes), so repeated runs agree."""
+    return ledger.agg(F.max("date").alias("d")).first()["d"]
 
 
 def suggest_item_combinations(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +342,7 @@ def latest_report_per_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_open_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Open charges of the default card over the 40 days before the latest
-    saved response, leaving out the audiobook payee."""
+    transaction date, leaving out the audiobook payee."""
     t = load_typed(spark, folder)
     since = F.date_sub(F.lit(_as_of(t.ledger)), 40)
     return filters.review_open_charges(t.ledger, since, filters.DEFAULT_CARD, "Audible")
