@@ -370,3 +370,9 @@ def learn_match_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     from .operators.learning import learn_match_likelihood as learn
     t = load_typed(spark, folder)
     return learn(t.items, t.orders, t.ledger)
+
+
+def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop-card refunds with the item lines whose price they return."""
+    t = load_typed(spark, folder)
+    return matching.refund_matches(t.ledger, t.items, 90)

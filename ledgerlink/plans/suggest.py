@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.combinations import (match_combinations, rank_sets, recent_items,
-                                      with_member_details)
+from ..operators.combinations import match_combinations, rank_sets, recent_items
 from ..operators.filters import DEFAULT_CARD, open_card_charges, unapproved
 
 
@@ -36,9 +35,10 @@ def find_combinations_for_charge(items: DataFrame, account_id: int, charge: int,
     one = (cands.select("account_id").distinct()
            .select(F.lit("charge").alias("id"), "account_id",
                    F.lit(charge).cast("bigint").alias("amount")))
-    sets = match_combinations(one, cands, max_size)
-    detailed = with_member_details(sets, cands)
-    return rank_sets(detailed).select("rank", "set_size", "positions", "order_ids",
+    sets = match_combinations(one, cands, max_size, carry=("order_id", "item_total"))
+    sets = sets.withColumnRenamed("item_total", "item_totals").withColumnRenamed(
+        "order_id", "order_ids")
+    return rank_sets(sets).select("rank", "set_size", "positions", "order_ids",
                                       "item_totals")
 
 
@@ -51,16 +51,16 @@ def suggest_item_combinations(items: DataFrame, ledger: DataFrame, as_of,
         (F.col("account_name") == F.lit(card)) & unapproved()
         & ~F.coalesce(F.col("payee_name").contains("Transfer"), F.lit(False))
         & (F.col("date") >= F.date_sub(F.lit(as_of).cast("date"), 40)))
-    cands = recent_items(items)
-    sets = with_member_details(match_combinations(charges, cands, max_size), cands)
-    found = sets.select("account_id", "id", "amount", "set_size", "positions", "order_ids",
-                        "titles")
-    missing = charges.join(found.select("id"), "id", "left_anti").select(
-        "account_id", "id", "amount", F.lit(0).alias("set_size"),
-        F.array().cast("array<int>").alias("positions"),
-        F.array().cast("array<string>").alias("order_ids"),
-        F.array().cast("array<string>").alias("titles"))
-    return found.unionByName(missing)
+    sets = match_combinations(charges, recent_items(items), max_size,
+                              carry=("order_id", "title"), how="left")
+    none = F.col("set_size").isNull()
+    return sets.select(
+        "account_id", "id", "amount",
+        F.when(none, F.lit(0)).otherwise(F.col("set_size")).alias("set_size"),
+        F.when(none, F.array().cast("array<int>")).otherwise(F.col("positions")).alias("positions"),
+        F.when(none, F.array().cast("array<string>")).otherwise(F.col("order_id"))
+        .alias("order_ids"),
+        F.when(none, F.array().cast("array<string>")).otherwise(F.col("title")).alias("titles"))
 
 
 def cascade_reconcile(items: DataFrame, orders: DataFrame, ledger: DataFrame,
