@@ -69,25 +69,33 @@ def cascade_reconcile(items: DataFrame, orders: DataFrame, ledger: DataFrame,
     an order within ``days`` (``window``), an order of any date (``amount``),
     a set of recent items (``combination``), else ``none``.
 
-    One join of charges to order rows yields both order counts; the
-    combination count comes from the subset-sum join; both meet the charges
-    in joins keyed by transaction id.
+    Charges are read once and flow through two left joins on
+    ``(account_id, amount)``: to order rows, then to the subset-sum table.
+    Each is followed by an aggregation per charge keyed by a superset of the
+    join key, so the charges are shuffled once and never joined back.
     """
+    from ..operators.combinations import subset_sums
     charges = open_card_charges(ledger).select("account_id", "id", "date", "amount")
     o = orders.select(F.col("account_id").alias("_o_account"),
                       F.col("total_charged").alias("_o_amount"), "order_id", "order_date")
     cond = (charges["account_id"] == o["_o_account"]) & (charges["amount"] == o["_o_amount"])
     in_band = F.col("date").between(F.date_sub("order_date", days), F.date_add("order_date", days))
-    order_counts = charges.join(o, cond).groupBy("id").agg(
-        F.count_distinct(F.when(in_band, F.col("order_id"))).alias("_window"),
-        F.count_distinct("order_id").alias("_amount"))
-    combo_counts = (match_combinations(charges, recent_items(items), max_size)
-                    .groupBy("id").agg(F.count(F.lit(1)).alias("_combination")))
-    joined = (charges.join(order_counts, "id", "left").join(combo_counts, "id", "left")
-              .fillna(0, ["_window", "_amount", "_combination"]))
+    per_order = charges.join(o, cond, "left").groupBy("account_id", "amount", "id", "order_id").agg(
+        F.max(in_band).alias("_in_band"))
+    with_orders = per_order.groupBy("account_id", "amount", "id").agg(
+        F.count_if(F.col("order_id").isNotNull() & F.col("_in_band")).alias("_window"),
+        F.count("order_id").alias("_amount"))
+    sets = subset_sums(recent_items(items), max_size).select(
+        F.col("account_id").alias("_s_account"), F.col("total").alias("_s_total"),
+        F.lit(1).alias("_hit"))
+    cond = ((with_orders["account_id"] == sets["_s_account"])
+            & (with_orders["amount"] == sets["_s_total"]))
+    counted = with_orders.join(sets, cond, "left").groupBy(
+        "account_id", "amount", "id", "_window", "_amount").agg(
+        F.count("_hit").alias("_combination"))
     w, a, c = F.col("_window"), F.col("_amount"), F.col("_combination")
     method = (F.when(w > 0, F.lit("window")).when(a > 0, F.lit("amount"))
               .when(c > 0, F.lit("combination")).otherwise(F.lit("none")))
     count = (F.when(w > 0, w).when(a > 0, a).when(c > 0, c).otherwise(F.lit(0))).cast("bigint")
-    return joined.select("account_id", "id", "amount", method.alias("method"),
-                         count.alias("candidate_count"))
+    return counted.select("account_id", "id", "amount", method.alias("method"),
+                          count.alias("candidate_count"))
