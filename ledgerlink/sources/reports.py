@@ -106,13 +106,18 @@ def _has_order_id(c: Column) -> Column:
 
 def newest_file_rows(lines: DataFrame) -> DataFrame:
     """Keep each (account_id, order_id)'s rows from its newest file, given a
-    ``modified_at`` column on every row; rows without an order id drop out."""
-    newest = F.max(F.struct("modified_at", "file_id")).over(
-        Window.partitionBy("account_id", "order_id"))
+    ``modified_at`` column on every row; rows without an order id drop out.
+
+    ``rank() = 1`` keeps every row tied at the top, i.e. all lines of the
+    newest file.  Spark applies that limit inside each map task too, so the
+    older exports repeating an order are dropped before the shuffle.
+    """
+    newest = Window.partitionBy("account_id", "order_id").orderBy(
+        F.col("modified_at").desc(), F.col("file_id").desc())
     return (lines.where(_has_order_id(F.col("order_id")))
-            .withColumn("_newest", newest)
-            .where(F.col("file_id") == F.col("_newest.file_id"))
-            .drop("_newest"))
+            .withColumn("_rank", F.rank().over(newest))
+            .where(F.col("_rank") == 1)
+            .drop("_rank"))
 
 
 def newest_export_lines(report_files: DataFrame, lines: DataFrame) -> DataFrame:
