@@ -376,3 +376,8 @@ def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Shop-card refunds with the item lines whose price they return."""
     t = load_typed(spark, folder)
     return matching.refund_matches(t.ledger, t.items, 90)
+
+
+def monthly_category_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved shop-card spending per account, month and category."""
+    return stats.monthly_category_spend(load_typed(spark, folder).ledger)

@@ -54,3 +54,19 @@ def charge_lag_histogram(orders: DataFrame, ledger: DataFrame, band: int = 5) ->
     total = F.sum("pairs").over(Window.partitionBy(F.lit(0)))
     return counts.select("lag", "pairs", (F.col("pairs") / total).alias("share"),
                          F.col("lag").between(-band, band).alias("within_band"))
+
+
+def monthly_category_spend(ledger: DataFrame) -> DataFrame:
+    """Approved shop-card spending per account, month and category, in
+    milliunits and as a share of the account's month.
+
+    The month total is a window keyed by (account, month) over the already
+    aggregated category rows, a handful per account and month.
+    """
+    spend = ledger.where(shop_card() & F.col("approved") & (F.col("amount") < 0))
+    per = (spend.groupBy("account_id", F.trunc("date", "month").cast("date").alias("month"),
+                         "category_name")
+           .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("transactions")))
+    month_total = F.sum("amount").over(Window.partitionBy("account_id", "month"))
+    return per.select("account_id", "month", "category_name", "amount", "transactions",
+                      (F.col("amount") / month_total).alias("share"))

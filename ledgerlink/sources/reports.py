@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import (is_period_file, parse_report_date, period_end,
                                period_start)
-from ..functions.money import MONEY_TEXT_PATTERN, to_milliunits
+from ..functions.money import MONEY_TEXT_PATTERN, parse_dollars, to_milliunits
 
 ITEM_COLUMNS = ["account_id", "file_id", "line_no", "order_id", "order_date", "title",
                 "item_total", "item_total_text"]
@@ -84,11 +84,14 @@ def read_report(spark: SparkSession, path: str, style: str = "space") -> DataFra
     return normalize_names(raw, style)
 
 
-def type_money_columns(df: DataFrame, keywords=MONEY_NAME_KEYWORDS, exclude=()) -> DataFrame:
-    """Convert every column whose name contains a keyword to milliunits."""
+def type_money_columns(df: DataFrame, keywords=MONEY_NAME_KEYWORDS, exclude=(),
+                       unit: str = "milli") -> DataFrame:
+    """Convert every column whose name contains a keyword: to signed
+    milliunits (``unit='milli'``) or to exact dollars (``unit='dollars'``)."""
     cols = [c for c in df.columns
             if any(k in c for k in keywords) and c not in exclude and not c.startswith("_")]
-    return df.withColumns({c: to_milliunits(c) for c in cols})
+    convert = to_milliunits if unit == "milli" else parse_dollars
+    return df.withColumns({c: convert(c) for c in cols})
 
 
 def type_date_columns(df: DataFrame, keywords=DATE_NAME_KEYWORDS, exclude=()) -> DataFrame:
@@ -240,22 +243,36 @@ def validate_report_files(report_files: DataFrame, report_items: DataFrame,
 
 # --- newest period export per account --------------------------------------
 
-def latest_report_per_account(report_files: DataFrame, report_items: DataFrame,
-                              report_orders: DataFrame) -> DataFrame:
+def latest_period_files(report_files: DataFrame) -> DataFrame:
     """Per (account, kind): the newest file named as a period export.
 
     The pick is an aggregate (``max_by``) per (account, kind), which runs
-    partially on the map side; line counts are aggregated per file before the
-    join, so the join sees one row per chosen file.
+    partially on the map side, so no account's files meet in one task.
     """
     files = report_files.where(is_period_file("file_name"))
     latest = files.groupBy("account_id", "report_kind").agg(
         F.max_by(F.struct("file_id", "file_name", "modified_at"),
                  F.struct("modified_at", "file_id")).alias("_f"))
-    latest = latest.select("account_id", "report_kind", "_f.*")
+    return latest.select("account_id", "report_kind", "_f.*")
+
+
+def latest_report_per_account(report_files: DataFrame, report_items: DataFrame,
+                              report_orders: DataFrame) -> DataFrame:
+    """The newest period export per (account, kind) with its line count.
+
+    Line counts are aggregated per file before the join, so the join sees
+    one row per chosen file.
+    """
+    latest = latest_period_files(report_files)
     counts = (report_items.groupBy("file_id").count().withColumn("report_kind", F.lit("items"))
               .unionByName(report_orders.groupBy("file_id").count()
                            .withColumn("report_kind", F.lit("orders"))))
     out = latest.join(counts, ["file_id", "report_kind"], "left")
     return out.select("account_id", "report_kind", "file_id", "file_name", "modified_at",
                       F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("line_count"))
+
+
+def latest_report_lines(report_files: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
+    """The lines of each account's newest period export of one kind."""
+    latest = latest_period_files(report_files).where(F.col("report_kind") == F.lit(kind))
+    return lines.join(latest.select("file_id"), "file_id", "left_semi")

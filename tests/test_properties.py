@@ -153,3 +153,44 @@ def test_decimal_text_of_dollars(spark):
         "10.0", "5.5", "2.01", "0.0", "-3.0", "1002.01", None]
     assert decimal.Decimal("2.01") == decimal.Decimal(
         df.select(dollars_text("a")).collect()[2][0])
+
+
+def test_saved_json_responses_flatten_to_current_ledger(spark, tmp_path):
+    import json
+    from ledgerlink.sources.ledger import current_ledger, read_ledger_responses
+
+    def txn(tid, amount, **over):
+        row = {"id": tid, "date": "2024-05-01", "amount": amount, "memo": None, "approved": False,
+               "flag_color": None, "account_name": "AMZ Card", "payee_name": "Shop",
+               "category_id": None, "category_name": "Uncategorized",
+               "transfer_transaction_id": None, "deleted": False,
+               "subtransactions": [{"amount": -100, "memo": "a"}, {"amount": -50, "memo": None}]}
+        row.update(over)
+        return row
+    # made-up saved responses: the second shows t1 approved and t2 deleted
+    docs = [{"account_id": 7, "response_id": 1, "fetched_at": "2024-05-02T00:00:00",
+             "data": {"transactions": [txn("t1", -150), txn("t2", -20)]}},
+            {"account_id": 7, "response_id": 2, "fetched_at": "2024-05-09T00:00:00",
+             "data": {"transactions": [txn("t1", -150, approved=True), txn("t2", -20, deleted=True)]}}]
+    path = tmp_path / "responses"
+    path.mkdir()
+    (path / "r.json").write_text("\n".join(json.dumps(d) for d in docs))
+    rows = read_ledger_responses(spark, str(path))
+    assert rows.count() == 4
+    now = current_ledger(rows).collect()
+    assert [(r["id"], r["approved"]) for r in now] == [("t1", True)]
+    assert [(s["amount"], s["memo"]) for s in now[0]["subtransactions"]] == [(-100, "a"), (-50, None)]
+
+
+def test_latest_period_export_lines(spark):
+    import datetime as dt
+    from ledgerlink.sources.reports import latest_report_lines
+    files = spark.createDataFrame([
+        (1, 9, "items", "01-Mar-2021_to_30-Mar-2021.csv", dt.datetime(2021, 3, 31)),
+        (2, 9, "items", "01-Mar-2021_to_30-Mar-2021 (1).csv", dt.datetime(2021, 4, 2)),
+        (3, 9, "items", "my renamed export.csv", dt.datetime(2021, 5, 1)),
+        (4, 9, "orders", "01-Mar-2021_to_30-Mar-2021.csv", dt.datetime(2021, 6, 1))],
+        "file_id bigint, account_id bigint, report_kind string, file_name string, modified_at timestamp_ntz")
+    lines = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 1)], "file_id bigint, line_no int")
+    got = sorted(tuple(r) for r in latest_report_lines(files, lines, "items").collect())
+    assert got == [(2, 1), (2, 2)]
