@@ -2,7 +2,7 @@
 
 Candidates are each account's ``n`` newest item lines, so every account has a
 bounded candidate list and a bounded table of subset sums (4,525 subsets of
-up to three of 30 items), enumerated inside one row per account.  Charges then meet the subsets in an equi join on
+up to three of 30 items).  Charges then meet the subsets in an equi join on
 ``(account_id, amount = total)``: the search is a join, not a loop, and a large
 account costs no more than a small one beyond its charges.
 
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 RECENT_LIMIT = 30
 CANDIDATE_COLUMNS = ["account_id", "position", "file_id", "line_no", "order_id", "order_date",
                      "title", "item_total"]
@@ -43,49 +45,57 @@ def recent_items(items: DataFrame, n: int = RECENT_LIMIT) -> DataFrame:
 
 def subset_sums(candidates: DataFrame, max_size: int, group=("account_id",),
                 member: str = "position", amount: str = "item_total",
-                carry: tuple[str, ...] = ()) -> DataFrame:
+                carry: tuple[str, ...] = (), materialize: bool = False) -> DataFrame:
     """All sets of 1 to ``max_size`` distinct members per group, as
     (group..., members array ascending, first, last, total, set_size), plus
     one array per ``carry`` column holding that column for each member.
 
-    A group's members are few (an account's recent candidates, an order's
-    lines), so they are gathered into one sorted array per group and the
-    sets are enumerated inside that row with higher-order array functions:
-    each set of size k+1 extends a set of size k by a later member.  One
-    aggregation and one generator replace a chain of self joins, and the
-    aggregation reuses the partitioning the candidates already have.
+    Sets grow by joins on the group with ``member > last``, so each set is
+    built once, in ascending member order; a group's sets are bounded by its
+    own size, never by the data.  With ``materialize`` the candidates are
+    written once to the checkpoint folder first (for small, bounded candidate
+    tables), so every join reads them instead of recomputing them.
     """
     group = list(group)
-    fields = [F.col(member).alias("m"), F.col(amount).alias("a"),
-              *[F.col(x).alias(f"x{i}") for i, x in enumerate(carry)]]
-    gathered = candidates.groupBy(*group).agg(
-        F.array_sort(F.collect_list(F.struct(*fields))).alias("_c"))
-    c = F.col("_c")
-    idx = F.sequence(F.lit(0), F.size(c) - 1)
-
-    def one(i):
-        return F.struct(F.array(i).alias("at"), i.alias("last_i"), c[i]["a"].alias("total"))
-
-    level = F.transform(idx, one)
-    levels = [level]
+    base = candidates.select(*group, F.col(member).alias("_m"), F.col(amount).alias("_a"),
+                             *[F.col(x).alias(f"_x{i}") for i, x in enumerate(carry)])
+    if materialize:
+        base = cut_lineage(base)
+    current = base.select(*group, F.array("_m").alias("members"), F.col("_m").alias("first"),
+                          F.col("_m").alias("last"), F.col("_a").alias("total"),
+                          F.lit(1).alias("set_size"),
+                          *[F.array(f"_x{i}").alias(x) for i, x in enumerate(carry)])
+    out = current
     for _ in range(2, max_size + 1):
-        def grow(s):
-            def add(j):
-                return F.struct(F.concat(s["at"], F.array(j)).alias("at"), j.alias("last_i"),
-                                (s["total"] + c[j]["a"]).alias("total"))
-            return F.transform(F.filter(idx, lambda j: j > s["last_i"]), add)
-        level = F.flatten(F.transform(level, grow))
-        levels.append(level)
-    sets = gathered.select(*group, "_c", F.explode(F.concat(*levels)).alias("_s"))
-    at = F.col("_s.at")
+        b = base.select(*[F.col(g).alias(f"_g_{g}") for g in group], "_m", "_a",
+                        *[f"_x{i}" for i in range(len(carry))])
+        cond = current["last"] < b["_m"]
+        for g in group:
+            cond = cond & (current[g] == b[f"_g_{g}"])
+        current = current.join(b, cond).select(
+            *group, F.concat("members", F.array("_m")).alias("members"), "first",
+            F.col("_m").alias("last"), (F.col("total") + F.col("_a")).alias("total"),
+            (F.col("set_size") + 1).alias("set_size"),
+            *[F.concat(x, F.array(f"_x{i}")).alias(x) for i, x in enumerate(carry)])
+        out = out.unionByName(current)
+    return out
+
+
+def _member_details(found: DataFrame, base: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """Attach, for each matched set, the ``carry`` columns of its members.
+
+    Positions run 0..n-1 within an account, so each account's candidates
+    form one short array indexed by position; it meets only the matched sets.
+    """
+    if not carry:
+        return found
+    details = base.groupBy("account_id").agg(F.array_sort(F.collect_list(
+        F.struct("position", *carry))).alias("_cands"))
+    joined = found.join(details, "account_id", "left")
 
     def pick(field):
-        return F.transform(at, lambda i: c[i][field])
-    members = pick("m")
-    return sets.select(*group, members.alias("members"), members[0].alias("first"),
-                       F.element_at(members, -1).alias("last"), F.col("_s.total").alias("total"),
-                       F.size(at).alias("set_size"),
-                       *[pick(f"x{i}").alias(x) for i, x in enumerate(carry)])
+        return F.transform("positions", lambda p: F.element_at("_cands", p + 1)[field])
+    return joined.withColumns({x: pick(x) for x in carry}).drop("_cands")
 
 
 def match_combinations(charges: DataFrame, candidates: DataFrame, max_size: int = 3,
@@ -94,33 +104,38 @@ def match_combinations(charges: DataFrame, candidates: DataFrame, max_size: int
     exactly to the charge amount; ``charges`` has account_id, id, amount.
 
     Returns id, account_id, amount, set_size, positions and one array per
-    ``carry`` column.  With ``how='left'`` a charge without a set keeps one
-    row with null set columns.
+    ``carry`` column of the candidates.  With ``how='left'`` a charge without
+    a set keeps one row with null set columns.  The candidate table is
+    written once to the checkpoint folder (it is bounded: ``n`` rows per
+    account, and only accounts with charges) so the joins that build sets
+    read it rather than recompute it.
     """
     c = charges.select("id", "account_id", "amount")
+    wanted = c.select("account_id").distinct()
+    base = cut_lineage(candidates.join(wanted, "account_id", "left_semi")
+                       .select("account_id", "position", "item_total", *carry))
     if max_size <= 3:
-        sets = subset_sums(candidates, max_size, carry=carry)
+        sets = subset_sums(base, max_size)
         s = sets.select(F.col("account_id").alias("_s_account"), F.col("total").alias("_s_total"),
-                        "members", "set_size", *carry)
+                        "members", "set_size")
         cond = (c["account_id"] == s["_s_account"]) & (c["amount"] == s["_s_total"])
-        return c.join(s, cond, how).select("id", "account_id", "amount",
-                                           F.col("set_size").cast("int").alias("set_size"),
-                                           F.col("members").alias("positions"), *carry)
+        found = c.join(s, cond, how).select("id", "account_id", "amount",
+                                            F.col("set_size").cast("int").alias("set_size"),
+                                            F.col("members").alias("positions"))
+        return _member_details(found, base, carry)
     head_max = (max_size + 1) // 2
-    parts = subset_sums(candidates, head_max, carry=carry)
+    parts = subset_sums(base, head_max)
     heads = parts.select(F.col("account_id").alias("_h_account"), F.col("members").alias("_h_m"),
                          F.col("last").alias("_h_last"), F.col("total").alias("_h_total"),
-                         F.col("set_size").alias("_h_size"),
-                         *[F.col(x).alias(f"_h_{x}") for x in carry])
+                         F.col("set_size").alias("_h_size"))
     tails = parts.where(F.col("set_size") <= max_size // 2).select(
         F.col("account_id").alias("_t_account"), F.col("members").alias("_t_m"),
         F.col("first").alias("_t_first"), F.col("total").alias("_t_total"),
-        F.col("set_size").alias("_t_size"), *[F.col(x).alias(f"_t_{x}") for x in carry])
+        F.col("set_size").alias("_t_size"))
     with_head = c.join(heads, c["account_id"] == heads["_h_account"]).withColumn(
         "_need", F.col("amount") - F.col("_h_total"))
     single = with_head.where((F.col("_h_size") == 1) & (F.col("_need") == 0)).select(
-        "id", "account_id", "amount", F.lit(1).alias("set_size"), F.col("_h_m").alias("positions"),
-        *[F.col(f"_h_{x}").alias(x) for x in carry])
+        "id", "account_id", "amount", F.lit(1).alias("set_size"), F.col("_h_m").alias("positions"))
     cond = ((with_head["account_id"] == tails["_t_account"])
             & (with_head["_need"] == tails["_t_total"])
             & (tails["_t_first"] > with_head["_h_last"])
@@ -128,13 +143,12 @@ def match_combinations(charges: DataFrame, candidates: DataFrame, max_size: int
                | (tails["_t_size"] == with_head["_h_size"] - 1)))
     joined = with_head.join(tails, cond).select(
         "id", "account_id", "amount", (F.col("_h_size") + F.col("_t_size")).alias("set_size"),
-        F.concat("_h_m", "_t_m").alias("positions"),
-        *[F.concat(f"_h_{x}", f"_t_{x}").alias(x) for x in carry])
+        F.concat("_h_m", "_t_m").alias("positions"))
     found = single.unionByName(joined).withColumn("set_size", F.col("set_size").cast("int"))
     if how == "left":
         missing = c.join(found.select("id"), "id", "left_anti")
         found = found.unionByName(missing, allowMissingColumns=True)
-    return found
+    return _member_details(found, base, carry)
 
 
 def explain_partial_charges(items: DataFrame, orders: DataFrame, ledger: DataFrame,

@@ -85,7 +85,7 @@ def cascade_reconcile(items: DataFrame, orders: DataFrame, ledger: DataFrame,
     with_orders = per_order.groupBy("account_id", "amount", "id").agg(
         F.count_if(F.col("order_id").isNotNull() & F.col("_in_band")).alias("_window"),
         F.count("order_id").alias("_amount"))
-    sets = subset_sums(recent_items(items), max_size).select(
+    sets = subset_sums(recent_items(items), max_size, materialize=True).select(
         F.col("account_id").alias("_s_account"), F.col("total").alias("_s_total"),
         F.lit(1).alias("_hit"))
     cond = ((with_orders["account_id"] == sets["_s_account"])
