@@ -158,13 +158,18 @@ def explain_partial_charges(items: DataFrame, orders: DataFrame, ledger: DataFra
     charge, with the order dated within ``days`` of the charge.
 
     Subsets are built within each order, so their number is bounded by the
-    order's own size; charges meet them on ``(account_id, amount)``.
+    order's own size; charges meet them on ``(account_id, amount)``.  The
+    needed item columns are written once to the checkpoint folder, since the
+    subset joins read them several times.
     """
     from .filters import open_card_charges
     open_charges = open_card_charges(ledger).select("id", "account_id", "date", "amount")
     totals = orders.where(F.col("total_charged").isNotNull()).select(
         "account_id", F.col("total_charged").alias("amount"))
     open_charges = open_charges.join(totals, ["account_id", "amount"], "left_anti")
+    # the lines feed several joins below; write the few columns needed once
+    items = cut_lineage(items.select("account_id", "order_id", "line_no", "order_date",
+                                     "file_id", "item_total"))
     per_order = items.groupBy("account_id", "order_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("order_date").alias("_order_date"),
         F.min("file_id").alias("file_id"))
