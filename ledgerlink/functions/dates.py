@@ -53,3 +53,13 @@ def period_end(name) -> Column:
     return F.when(is_period_file(name),
                   F.try_to_date(F.regexp_extract(_col(name), PERIOD_FILE_PATTERN, 2),
                                 "dd-MMM-yyyy"))
+
+
+def shift_days(c, n: int) -> Column:
+    """A date ``n`` days later (earlier when negative)."""
+    return F.date_add(_col(c), n)
+
+
+def iso_date(c) -> Column:
+    """A date as ``YYYY-MM-DD`` text, as the ledger service expects."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
