@@ -78,7 +78,11 @@ def changed_orders_between_exports(report_files: DataFrame, report_items: DataFr
 
 
 def ledger_version_changes(ledger_txns: DataFrame) -> DataFrame:
-    """How each transaction changed across saved responses."""
+    """How each transaction changed across saved responses.
+
+    Copies of a response row are dropped first (map-side, by (id,
+    response_id)), so each remaining row is one version.
+    """
     versions = ledger_txns.dropDuplicates(["id", "response_id"])
     order = Window.partitionBy("id").orderBy("fetched_at", "response_id")
     prev = F.lag("category_name").over(order)
@@ -88,7 +92,7 @@ def ledger_version_changes(ledger_txns: DataFrame) -> DataFrame:
     marked = versions.withColumn("_changed", changed)
     return marked.groupBy("id").agg(
         F.max_by("account_id", F.struct("fetched_at", "response_id")).alias("account_id"),
-        F.count_distinct("response_id").alias("versions"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
         F.min(F.when(F.col("approved"), F.col("fetched_at"))).alias("approved_at"),
         F.min(F.when(F.col("deleted"), F.col("fetched_at"))).alias("deleted_at"),
