@@ -342,10 +342,10 @@ def latest_report_per_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_open_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Open charges of the default card over the 40 days before the latest
-    transaction date, leaving out the audiobook payee."""
+    transaction date, leaving out marketplace sellers (payee `Shop Marketplace`)."""
     t = load_typed(spark, folder)
     since = F.date_sub(F.lit(_as_of(t.ledger)), 40)
-    return filters.review_open_charges(t.ledger, since, filters.DEFAULT_CARD, "Audible")
+    return filters.review_open_charges(t.ledger, since, filters.DEFAULT_CARD, "Shop Marketplace")
 
 
 def lookback_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def orders_without_charge(orders: DataFrame, charges: DataFrame, days: int = 5)
 def one_to_one_assignment(charges: DataFrame, orders: DataFrame, days: int = 5) -> DataFrame:
     """Assign charges to order rows one to one, nearest date first.
 
-    The reference rule is sequential: repeatedly take the eligible pair with
+    The assignment rule is sequential: repeatedly take the eligible pair with
     the smallest ``|date - order_date|`` (ties: earlier date, smaller id,
     smaller ``(file_id, line_no)``), keep it and drop every pair sharing its
     charge or its order row.  With a strict total order on pairs, that greedy

@@ -85,6 +85,6 @@ def test_empty_ledger_gives_empty_results(spark, tmp_path_factory):
 
 def test_null_payee_is_kept_when_excluding_one(spark, tmp_path_factory):
     ledger = [ledger_row("p1", "2021-03-10", -1000, {"payee_name": None}),
-              ledger_row("p2", "2021-03-10", -1000, {"payee_name": "Audible"})]
+              ledger_row("p2", "2021-03-10", -1000, {"payee_name": "Shop Marketplace"})]
     folder = write_fixture(spark, str(tmp_path_factory.mktemp("payee")), ledger_rows=ledger)
     assert [r["id"] for r in jobs.review_open_charges(spark, folder).collect()] == ["p1"]
