@@ -67,77 +67,93 @@ def short_item_titles(spark: SparkSession, folder: str) -> DataFrame:
 # --- summaries ---------------------------------------------------------------
 
 def order_item_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: ordered title and amount lists, line count and strict total."""
     return summaries.order_item_summaries(load_typed(spark, folder).items)
 
 
 def order_item_concat(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: printed amounts and short titles joined with '; ', and a count."""
     return summaries.order_item_concat(load_typed(spark, folder).items)
 
 
 def order_memos_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: list-style memo in milliunits and in dollars."""
     return summaries.order_memos_list(load_typed(spark, folder).items)
 
 
 def order_memos_bracket(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: bracket-style memo with amounts as the export printed them."""
     return summaries.order_memos_bracket(load_typed(spark, folder).items)
 
 
 def order_memos_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: the single line's full title, or '(n items)'."""
     return summaries.order_memos_count(load_typed(spark, folder).items)
 
 
 def review_order_memos(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: flat review memo and dollar total."""
     return summaries.review_order_memos(load_typed(spark, folder).items)
 
 
 # --- splits ------------------------------------------------------------------
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: summed charges, promotions and shipping, and charge row count."""
     return splits.order_totals(load_typed(spark, folder).orders)
 
 
 def adjustment_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: the net shipping-less-promotions line, when not zero."""
     return splits.adjustment_lines(load_typed(spark, folder).orders)
 
 
 def items_with_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines whose order has an order row."""
     t = load_typed(spark, folder)
     return splits.items_with_order_rows(t.items, t.orders).select(
         "account_id", "file_id", "line_no", "order_id", "title", "item_total")
 
 
 def items_without_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines whose order has no order row (itemisation drops them)."""
     t = load_typed(spark, folder)
     return splits.items_without_order_rows(t.items, t.orders).select(
         "account_id", "file_id", "line_no", "order_id", "order_date", "item_total")
 
 
 def order_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: item lines plus adjustment, their sum, a count memo and split lines."""
     t = load_typed(spark, folder)
     return splits.order_splits(t.items, t.orders)
 
 
 def orders_with_split_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders billed as two or more charges, with each charge amount."""
     return splits.orders_with_split_charges(load_typed(spark, folder).orders)
 
 
 # --- ledger filters ----------------------------------------------------------
 
 def open_card_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Unapproved shop-card transactions."""
     return filters.open_card_charges(load_typed(spark, folder).ledger).select(
         "id", "account_id", "date", "amount", "account_name", "payee_name", "memo")
 
 
 def uncategorized_non_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop-card transactions still uncategorised and not transfers."""
     return filters.uncategorized_non_transfers(load_typed(spark, folder).ledger).select(
         "id", "account_id", "date", "amount", "category_name", "approved")
 
 
 def ledger_read_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: earliest item date and that date less 7 and 10 days."""
     return filters.ledger_read_bounds(load_typed(spark, folder).items)
 
 
 def ledger_since_bound(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions on or after their account's earliest item date less 7 days."""
     t = load_typed(spark, folder)
     return filters.since_bound(t.ledger, t.items, 7).select("id", "account_id", "date", "amount")
 
@@ -145,44 +161,52 @@ def ledger_since_bound(spark: SparkSession, folder: str) -> DataFrame:
 # --- joins -------------------------------------------------------------------
 
 def attach_summary_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows with their order's list-style memo; rows without items drop."""
     t = load_typed(spark, folder)
     return annotate.memo_order_rows(t.items, t.orders, "list", "inner").select(
         "account_id", "file_id", "line_no", "order_id", "order_date", "total_charged", "memo")
 
 
 def attach_summary_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows with their order's bracket-style memo, null when no items."""
     t = load_typed(spark, folder)
     return annotate.memo_order_rows(t.items, t.orders, "bracket", "left").select(
         "account_id", "file_id", "line_no", "order_id", "order_date", "total_charged", "memo")
 
 
 def match_by_amount_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction with every equal-amount order row of its account."""
     t = load_typed(spark, folder)
     return matching.match_by_amount(t.ledger, t.orders, "inner")
 
 
 def match_by_amount_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Like the inner amount match, keeping unpaired transactions."""
     t = load_typed(spark, folder)
     return matching.match_by_amount(t.ledger, t.orders, "left")
 
 
 def match_in_date_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-amount order rows dated within five days; unpaired kept."""
     t = load_typed(spark, folder)
     return matching.match_in_window(t.ledger, t.orders, 5)
 
 
 def match_splits_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction with every order split whose line sum equals it."""
     t = load_typed(spark, folder)
     return matching.match_splits(t.ledger, splits.order_splits(t.items, t.orders))
 
 
 def orders_without_charge(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows no equal-amount shop-card charge within five days explains."""
     t = load_typed(spark, folder)
     charges = t.ledger.where(filters.shop_card())
     return matching.orders_without_charge(t.orders, charges, 5)
 
 
 def one_to_one_charge_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges assigned to order rows one to one, nearest date first."""
     t = load_typed(spark, folder)
     return matching.one_to_one_assignment(t.ledger.where(filters.shop_card()), t.orders, 5)
 
@@ -190,21 +214,25 @@ def one_to_one_charge_assignment(spark: SparkSession, folder: str) -> DataFrame:
 # --- memo matching and its updates -----------------------------------------
 
 def annotate_and_flag_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Open shop-card charges with each equal-amount order's memo; unmatched flagged."""
     t = load_typed(spark, folder)
     return annotate.annotate_and_flag(t.items, t.orders, t.ledger)
 
 
 def annotate_matched_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Open shop-card charges with each equal-amount order's dollar memo."""
     t = load_typed(spark, folder)
     return annotate.annotate_matched(t.items, t.orders, t.ledger)
 
 
 def annotate_charges_in_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Open shop-card charges matched within five days, bracket memos, flags."""
     t = load_typed(spark, folder)
     return annotate.annotate_in_window(t.items, t.orders, t.ledger, 5)
 
 
 def itemize_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncategorised shop-card charges split into an equal order's lines."""
     t = load_typed(spark, folder)
     return annotate.itemize_charges(t.items, t.orders, t.ledger)
 
@@ -215,32 +243,39 @@ def _annotations(spark: SparkSession, folder: str):
 
 
 def review_view_dollars(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed memo updates as date, dollars spent and memo."""
     return annotate.review_view_dollars(_annotations(spark, folder)[1])
 
 
 def ambiguous_charge_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Open charges equal to two or more orders."""
     return annotate.ambiguous_charge_matches(_annotations(spark, folder)[1])
 
 
 def changed_memo_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Unambiguous updates that would change the current ledger."""
     t, a = _annotations(spark, folder)
     return annotate.changed_memo_updates(a, t.ledger)
 
 
 def build_update_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Batched JSON update documents per account (500 per batch)."""
     return annotate.build_update_payloads(_annotations(spark, folder)[1], 500)
 
 
 def apply_ledger_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The current ledger with unambiguous memo and flag updates merged by id."""
     t, a = _annotations(spark, folder)
     return annotate.apply_ledger_updates(a, t.ledger)
 
 
 def match_coverage_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and month: charges matched once, ambiguously, or not."""
     return annotate.match_coverage_by_account(_annotations(spark, folder)[1])
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: lines and rows loaded, charges considered and updated."""
     raw = load_tables(spark, folder)
     t = typed_inputs(raw)
     a = annotate.annotate_and_flag(t.items, t.orders, t.ledger)
@@ -250,27 +285,32 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- combination search ------------------------------------------------------
 
 def recent_items_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's 30 newest priced item lines, position 0 the newest."""
     from .operators.combinations import recent_items
     return recent_items(load_typed(spark, folder).items, 30)
 
 
 def explain_charges_by_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Unapproved charges with each set of up to 3 recent items summing to them."""
     t = load_typed(spark, folder)
     return suggest.explain_charges_by_combinations(t.items, t.ledger, 3)
 
 
 def unexplained_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Unapproved charges no set of up to 3 recent items adds up to."""
     t = load_typed(spark, folder)
     return suggest.unexplained_charges(t.items, t.ledger, 3)
 
 
 def explain_partial_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Open charges equal to part of one order, by sets of its lines."""
     from .operators.combinations import explain_partial_charges as partial
     t = load_typed(spark, folder)
     return partial(t.items, t.orders, t.ledger, 5, 3)
 
 
 def cascade_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each open shop-card charge with the first rule that explains it."""
     t = load_typed(spark, folder)
     return suggest.cascade_reconcile(t.items, t.orders, t.ledger)
 
@@ -282,6 +322,7 @@ def _as_of(ledger: DataFrame):
 
 
 def suggest_item_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent open card charges with every set of up to 3 recent items summing to them."""
     t = load_typed(spark, folder)
     return suggest.suggest_item_combinations(t.items, t.ledger, _as_of(t.ledger))
 
@@ -304,38 +345,46 @@ def find_combinations_for_charge(spark: SparkSession, folder: str) -> DataFrame:
 # --- checks and statistics ---------------------------------------------------
 
 def split_sum_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Split transactions whose lines do not add up to the amount."""
     return checks.split_sum_check(load_typed(spark, folder).ledger)
 
 
 def order_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose charged total differs from items plus shipping less promotions."""
     t = load_typed(spark, folder)
     return checks.order_total_consistency(t.items, t.orders)
 
 
 def duplicate_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines repeated inside one export file."""
     return checks.duplicate_export_lines(load_tables(spark, folder).report_items)
 
 
 def changed_orders_between_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lines differ between their two newest exports."""
     t = load_tables(spark, folder)
     return checks.changed_orders_between_exports(t.report_files, t.report_items)
 
 
 def ledger_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction: versions, first and last seen, approval, deletion, category changes."""
     return checks.ledger_version_changes(load_tables(spark, folder).ledger_txns)
 
 
 def charge_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: days from order to charge at the 50th, 90th and 99th percentiles."""
     t = load_typed(spark, folder)
     return stats.charge_lag_quantiles(t.orders, t.ledger)
 
 
 def charge_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched charges per day difference from order to charge, over all accounts."""
     t = load_typed(spark, folder)
     return stats.charge_lag_histogram(t.orders, t.ledger)
 
 
 def latest_report_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and kind: the newest period export and its line count."""
     t = load_tables(spark, folder)
     return reports.latest_report_per_account(t.report_files, t.report_items, t.report_orders)
 
@@ -381,3 +430,9 @@ def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_category_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Approved shop-card spending per account, month and category."""
     return stats.monthly_category_spend(load_typed(spark, folder).ledger)
+
+
+def stale_open_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Open shop-card charges two weeks or more old that nothing explains."""
+    t = load_typed(spark, folder)
+    return suggest.stale_open_charges(t.items, t.orders, t.ledger, _as_of(t.ledger), 14)

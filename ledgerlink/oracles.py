@@ -16,7 +16,7 @@ from pathlib import Path
 ROOT = Path(__file__).parent
 # Fragments in dependency order: later ones may use earlier ones.
 FRAGMENTS = ["item_lines", "order_rows", "ledger_now", "item_memo_lines", "charge_annotations",
-             "recent_candidates"]
+             "recent_candidates", "cascade_methods"]
 
 
 def _files() -> dict[str, Path]:

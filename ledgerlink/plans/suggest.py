@@ -99,3 +99,16 @@ def cascade_reconcile(items: DataFrame, orders: DataFrame, ledger: DataFrame,
     count = (F.when(w > 0, w).when(a > 0, a).when(c > 0, c).otherwise(F.lit(0))).cast("bigint")
     return counted.select("account_id", "id", "amount", method.alias("method"),
                           count.alias("candidate_count"))
+
+
+def stale_open_charges(items: DataFrame, orders: DataFrame, ledger: DataFrame, as_of,
+                       days: int = 14) -> DataFrame:
+    """Open shop-card charges dated ``days`` or more before ``as_of`` that no
+    rule of the cascade explains, oldest work for follow-up first."""
+    explained = cascade_reconcile(items, orders, ledger).where(F.col("method") == F.lit("none"))
+    as_of = F.lit(as_of).cast("date")
+    dated = ledger.select("id", "date")
+    return (explained.join(dated, "id")
+            .where(F.col("date") <= F.date_sub(as_of, days))
+            .select("account_id", "id", "date", "amount",
+                    F.datediff(as_of, F.col("date")).cast("int").alias("age_days")))
