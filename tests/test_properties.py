@@ -9,7 +9,6 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlink.functions.money import to_milliunits
 from ledgerlink.operators.combinations import match_combinations, recent_items
