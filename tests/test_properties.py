@@ -193,3 +193,15 @@ def test_latest_period_export_lines(spark):
     lines = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 1)], "file_id bigint, line_no int")
     got = sorted(tuple(r) for r in latest_report_lines(files, lines, "items").collect())
     assert got == [(2, 1), (2, 2)]
+
+
+def test_upsert_writes_only_with_updates(spark, tmp_path):
+    from ledgerlink.sources.sinks import upsert_ledger_table
+    base = spark.createDataFrame([("a", "m", None), ("b", None, "red")],
+                                 "id string, memo string, flag_color string")
+    none = base.where("false")
+    assert upsert_ledger_table(base, none, str(tmp_path / "v1")) is base
+    assert not (tmp_path / "v1").exists()
+    one = spark.createDataFrame([("b", "new", None)], "id string, memo string, flag_color string")
+    got = sorted(tuple(r) for r in upsert_ledger_table(base, one, str(tmp_path / "v2")).collect())
+    assert got == [("a", "m", None), ("b", "new", None)]
