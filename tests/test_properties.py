@@ -205,3 +205,32 @@ def test_upsert_writes_only_with_updates(spark, tmp_path):
     one = spark.createDataFrame([("b", "new", None)], "id string, memo string, flag_color string")
     got = sorted(tuple(r) for r in upsert_ledger_table(base, one, str(tmp_path / "v2")).collect())
     assert got == [("a", "m", None), ("b", "new", None)]
+
+
+def test_report_dates_match_python_calendar(spark):
+    from ledgerlink.functions.dates import parse_report_date
+    rnd = random.Random(9)
+    texts = []
+    for _ in range(400):
+        m, d, y = rnd.randint(0, 13), rnd.randint(0, 32), rnd.choice([rnd.randint(0, 99), rnd.randint(1990, 2030)])
+        style = rnd.randint(0, 3)
+        texts.append({0: f"{m:02d}/{d:02d}/{y % 100:02d}", 1: f"{m}/{d}/{y}", 2: f"{m:02d}/{d:02d}/{y}",
+                      3: f"{m}-{d}-{y}"}[style])
+    texts += ["", " 01/02/25", "1/2/25", "02/29/24", "02/29/25", None]
+
+    def expected(t):
+        if t is None:
+            return None
+        import re as _re
+        hit = _re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})", t)
+        if not hit:
+            return None
+        m, d, y = int(hit[1]), int(hit[2]), hit[3]
+        year = 2000 + int(y) if len(y) == 2 else int(y)
+        try:
+            return dt.date(year, m, d)
+        except ValueError:
+            return None
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_report_date("t")).collect()]
+    assert got == [expected(t) for t in texts]
