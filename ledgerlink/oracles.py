@@ -19,8 +19,11 @@ FRAGMENTS = ["item_lines", "order_rows", "ledger_now", "item_memo_lines", "charg
              "recent_candidates", "cascade_methods"]
 
 
-def _files() -> dict[str, Path]:
-    return {p.stem: p for p in ROOT.rglob("*.sql")}
+def _files(extra_dirs=()) -> dict[str, Path]:
+    files = {p.stem: p for p in ROOT.rglob("*.sql")}
+    for folder in extra_dirs:
+        files.update({p.stem: p for p in Path(folder).rglob("*.sql")})
+    return files
 
 
 def _needed(sql: str, fragments: dict[str, str]) -> list[str]:
@@ -35,8 +38,10 @@ def _needed(sql: str, fragments: dict[str, str]) -> list[str]:
     return [n for n in FRAGMENTS if n in need]
 
 
-def oracle_queries() -> dict[str, str]:
-    files = _files()
+def oracle_queries(extra_dirs=()) -> dict[str, str]:
+    """Reference SQL per query name; ``extra_dirs`` add ``.sql`` files kept
+    elsewhere, which may use the same fragments."""
+    files = _files(extra_dirs)
     fragments = {n: files[f"_{n}"].read_text() for n in FRAGMENTS if f"_{n}" in files}
     out = {}
     for stem, path in sorted(files.items()):
