@@ -88,3 +88,19 @@ def test_null_payee_is_kept_when_excluding_one(spark, tmp_path_factory):
               ledger_row("p2", "2021-03-10", -1000, {"payee_name": "Shop Marketplace"})]
     folder = write_fixture(spark, str(tmp_path_factory.mktemp("payee")), ledger_rows=ledger)
     assert [r["id"] for r in jobs.review_open_charges(spark, folder).collect()] == ["p1"]
+
+
+def test_file_checks_with_empty_and_renamed_files(spark, tmp_path_factory):
+    files = [(400, ACCOUNT, "items", "01-Apr-2021_to_30-Apr-2021.csv", dt.datetime(2021, 5, 1)),
+             (401, ACCOUNT, "items", "my export.csv", dt.datetime(2021, 5, 2))]
+    items = [(401, 1, ACCOUNT, "04/03/21", "R", "Renamed file line", "1", "$1.00")]
+    folder = write_fixture(spark, str(tmp_path_factory.mktemp("files")), extra_items=items,
+                           extra_files=files)
+    checks = {r["file_id"]: r for r in jobs.validate_report_files(spark, folder).collect()}
+    assert (checks[400]["line_count"], checks[400]["outside"], checks[400]["min_date"]) == (0, 0, None)
+    assert checks[401]["period_start"] is None and checks[401]["outside"] is None
+    assert checks[401]["line_count"] == 1
+    fixture_file = checks[100]
+    assert str(fixture_file["period_start"]) == "2021-03-01" and fixture_file["outside"] == 0
+    latest = {(r["report_kind"]): r["file_id"] for r in jobs.latest_report_per_account(spark, folder).collect()}
+    assert latest["items"] == 400
