@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from . import contamination, mixing, near_duplicates, personal_data, secret_scan, sharding, token_files, toxicity
-from .spans import count_kind, spans_text
+from .spans import count_kind, of_kind, spans_text
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +36,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     numbers: counts and a digest of the known forms, and all spans found."""
     found = personal_data.find_personal_data(_documents(spark, folder))
     known = F.col("spans")
-    every = F.flatten(F.array(*[F.array_sort(F.filter(F.concat("spans", "found"), lambda s, k=kind: s["kind"] == k))
-                                for kind in personal_data.KINDS]))
+    every = F.flatten(F.array(*[F.array_sort(of_kind(F.concat("spans", "found"), k)) for k in personal_data.KINDS]))
     return found.select("doc_id", *[count_kind(known, k).alias(f"n_{k}") for k in personal_data.KINDS],
                         F.sha2(spans_text(known).cast("binary"), 256).alias("base_sha256"),
                         spans_text(every).alias("spans"))

@@ -17,6 +17,11 @@ def spans_text(spans: Column, kinds: tuple[str, ...] | None = None) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def of_kind(spans: Column, kind: str) -> Column:
+    """The spans of one kind."""
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def count_kind(spans: Column, kind: str) -> Column:
     """Number of spans of one kind."""
-    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    return F.size(of_kind(spans, kind)).cast("long")
