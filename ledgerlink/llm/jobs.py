@@ -54,7 +54,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
-    return mixing.mix_sources(_documents(spark, folder)).select(
+    return mixing.mix_sources(_documents(spark, folder), keep=["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

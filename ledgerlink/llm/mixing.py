@@ -61,15 +61,15 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
 
 
 def mix_sources(documents: DataFrame, doc_id: str = "doc_id", source: str = "source",
-                text: str = "text", seed: int = 0, **shares) -> DataFrame:
+                text: str = "text", seed: int = 0, keep: list[str] | None = None, **shares) -> DataFrame:
     """How often the mix takes each document: (row, size, source_size, target, copies).
 
-    ``row`` holds the document's own columns, whatever their names.  Documents
+    ``row`` holds the document's own columns, or those in ``keep``, whatever their names.  Documents
     without tokens are taken as often as others of their source; a source
     without any tokens has rate 0.
     """
     targets = source_targets(source_sizes(documents, source, text), **shares)
-    rows = documents.select(F.struct("*").alias("row"), F.col(source).alias("source"),
+    rows = documents.select(F.struct(*(keep or ["*"])).alias("row"), F.col(source).alias("source"),
                             F.col(doc_id).alias("id"), token_count(F.col(text)).alias("size"))
     rated = (rows.join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")), "left")
              .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 SLOTS = 1 << 14
 PIECES = 1 << 12
 
@@ -73,16 +75,18 @@ def minimax_cuts(sizes: DataFrame, shards: int) -> tuple[list[int], list[int]]:
     Returns the slot that begins each shard but the first, and the slots that
     have a shard of their own (these take the last shard numbers).
     """
-    plan = (sizes.agg(F.array_sort(F.collect_list(F.struct("slot", "size"))).alias("parts"),
-                      F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("total"))
-            .withColumn("n", F.lit(shards).cast("long"))
-            .withColumn("alone", F.expr(_ALONE))
-            .select(F.expr("filter(parts, p -> not array_contains(alone.slots, p.slot))").alias("parts"),
-                    "alone.rest", "alone.left", "alone.slots")
-            .withColumn("largest", F.expr("coalesce(array_max(transform(parts, p -> p.size)), 0L)"))
-            .withColumn("capacity", F.expr(_CAPACITY))
-            .withColumn("needed", F.expr(_NEEDED))
-            .select(F.expr(_CUTS).alias("cuts"), "slots"))
+    # each step is written, or its arrays would be worked out anew for every element of the next
+    gathered = cut_lineage(
+        sizes.agg(F.array_sort(F.collect_list(F.struct("slot", "size"))).alias("parts"),
+                  F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("total"))
+        .withColumn("n", F.lit(shards).cast("long")))
+    shared = cut_lineage(
+        cut_lineage(gathered.withColumn("alone", F.expr(_ALONE)))
+        .select(F.expr("filter(parts, p -> not array_contains(alone.slots, p.slot))").alias("parts"),
+                "alone.rest", "alone.left", "alone.slots"))
+    bounded = cut_lineage(shared.withColumn("largest", F.expr("coalesce(array_max(transform(parts, p -> p.size)), 0L)")))
+    searched = cut_lineage(bounded.withColumn("capacity", F.expr(_CAPACITY)))
+    plan = cut_lineage(searched.withColumn("needed", F.expr(_NEEDED))).select(F.expr(_CUTS).alias("cuts"), "slots")
     row = plan.first()
     return list(row["cuts"]), list(row["slots"])
 
