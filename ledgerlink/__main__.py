@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, INPUT_FOLDER and OUTPUT_PATH are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     df = getattr(jobs, args.job)(spark, args.input_folder)
     df.write.mode("errorifexists").format(args.format).save(args.output_path)
     return 0

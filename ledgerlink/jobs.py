@@ -424,7 +424,7 @@ def learn_match_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Shop-card refunds with the item lines whose price they return."""
     t = load_typed(spark, folder)
-    return matching.refund_matches(t.ledger, t.items, 90)
+    return matching.refund_matches(t.ledger, t.items)
 
 
 def monthly_category_spend(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,10 +142,10 @@ def unmatched_charges(charges: DataFrame, orders: DataFrame, days: int = 5) -> D
     return c.join(o, cond, "left_anti")
 
 
-def refund_matches(ledger: DataFrame, items: DataFrame, max_days: int = 90) -> DataFrame:
+def refund_matches(ledger: DataFrame, items: DataFrame, max_days: int | None = None) -> DataFrame:
     """Shop-card refunds (positive amounts) with every item line whose price
     they return: same account, ``item_total = -amount``, ordered on or before
-    the refund date and at most ``max_days`` earlier.  Each pair is one row, so
+    the refund date (and at most ``max_days`` earlier, if given).  Each pair is one row, so
     a refund of a repeated price lists every candidate line."""
     from .filters import shop_card
     refunds = ledger.where(shop_card() & (F.col("amount") > 0)).select(
@@ -154,6 +154,8 @@ def refund_matches(ledger: DataFrame, items: DataFrame, max_days: int = 90) -> D
         F.col("account_id").alias("_i_account"), (-F.col("item_total")).alias("_refund"),
         "order_id", "order_date", "file_id", "line_no", "title")
     cond = ((refunds["account_id"] == lines["_i_account"]) & (refunds["amount"] == lines["_refund"])
-            & refunds["date"].between(lines["order_date"], F.date_add(lines["order_date"], max_days)))
+            & (refunds["date"] >= lines["order_date"]))
+    if max_days is not None:
+        cond &= refunds["date"] <= F.date_add(lines["order_date"], max_days)
     return refunds.join(lines, cond).select("id", "account_id", "date", "amount", "order_id",
                                             "order_date", "file_id", "line_no", "title")

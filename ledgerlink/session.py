@@ -19,15 +19,24 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # checkpoints no longer referred to are deleted
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "ledgerlink", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the library's settings.
+
+    The master and the number of shuffle partitions stay as spark-submit or the
+    cluster's defaults set them unless they are given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -39,8 +48,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``; when the session has none (a local test
-    run) a fresh folder under the system temp directory is set once.
+    Read from ``spark.checkpoint.dir``.  When a local session has none, a fresh
+    folder under the system temp directory is set once; on a cluster executors
+    could not share that, so a missing setting is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -49,6 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     import tempfile
     local = tempfile.mkdtemp(prefix="ledgerlink-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
