@@ -205,6 +205,24 @@ def orders_without_charge(spark: SparkSession, folder: str) -> DataFrame:
     return matching.orders_without_charge(t.orders, charges, 5)
 
 
+def near_amount_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Open charges no order equals, with the unpaid order nearest in amount."""
+    t = load_typed(spark, folder)
+    return matching.near_amount_matches(filters.open_card_charges(t.ledger), t.orders,
+                                        t.ledger.where(filters.shop_card()))
+
+
+def gift_card_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows paid wholly by gift card or points; they expect no card charge."""
+    return filters.gift_card_orders(load_typed(spark, folder).orders, load_tables(spark, folder).report_orders)
+
+
+def missing_export_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods an account still has to export, since open charges fall in them."""
+    t = load_tables(spark, folder)
+    return checks.missing_export_periods(filters.open_card_charges(current_ledger(t.ledger_txns)), t.report_files)
+
+
 def one_to_one_charge_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Charges assigned to order rows one to one, nearest date first."""
     t = load_typed(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import period_end, period_start
 from ..functions.money import strict_sum
 
 ORDER = ["account_id", "order_id"]
@@ -97,3 +98,36 @@ def ledger_version_changes(ledger_txns: DataFrame) -> DataFrame:
         F.min(F.when(F.col("approved"), F.col("fetched_at"))).alias("approved_at"),
         F.min(F.when(F.col("deleted"), F.col("fetched_at"))).alias("deleted_at"),
         F.sum("_changed").cast("bigint").alias("category_changes"))
+
+
+def missing_export_periods(open_charges: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Gaps between an account's exports of a kind that hold open charges.
+
+    Charges and periods are reduced to one row per account, kind and day first,
+    so a window holds no more rows than there are days.
+    """
+    start, end = period_start("file_name"), period_end("file_name")
+    periods = (report_files.select("account_id", "report_kind", start.alias("start"), end.alias("end"))
+               .where("start <= end").distinct())
+    kinds = F.explode(F.array(F.lit("items"), F.lit("orders")))
+    none = F.lit(None).cast("date")
+    key = ["account_id", "report_kind"]
+    days = (
+        open_charges.where("date is not null").groupBy("account_id", F.col("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("charges"))
+        .select("account_id", kinds.alias("report_kind"), "day", "charges",
+                none.alias("start"), none.alias("until"), none.alias("end"))
+        .union(periods.select(*key, F.col("start").alias("day"), F.lit(0), "start", F.col("end").alias("until"), none))
+        .union(periods.select(*key, F.col("end").alias("day"), F.lit(0), none, none, "end"))
+        .groupBy(*key, "day").agg(F.sum("charges").alias("charges"), F.max("start").alias("start"),
+                                  F.max("until").alias("until"), F.max("end").alias("end")))
+    by_day = Window.partitionBy(*key).orderBy("day")
+    before = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # the nearest start ahead is found by running backwards, which needs no second frame
+    after = Window.partitionBy(*key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.select(*key, "day", "charges", F.max("until").over(before).alias("covered_until"),
+                        F.date_add(F.max("end").over(before), 1).alias("gap_start"),
+                        F.date_sub(F.min("start").over(after), 1).alias("gap_end"))
+            .where((F.col("charges") > 0) & (F.col("covered_until").isNull() | (F.col("covered_until") < F.col("day"))))
+            .groupBy(*key, "gap_start", "gap_end")
+            .agg(F.sum("charges").alias("charges"), F.min("day").alias("first_charge"), F.max("day").alias("last_charge")))

@@ -35,6 +35,14 @@ def uncategorized_non_transfers(ledger: DataFrame) -> DataFrame:
                         & F.col("transfer_transaction_id").isNull())
 
 
+def gift_card_orders(orders: DataFrame, report_orders: DataFrame) -> DataFrame:
+    """Order rows paid wholly by gift card or points, which no card charge follows."""
+    paid = (report_orders.where(F.lower(F.trim("payment_method")).isin("gift card", "points"))
+            .select("file_id", "line_no", "payment_method").distinct())
+    return orders.join(paid, ["file_id", "line_no"]).select(
+        "account_id", "file_id", "line_no", "order_id", "order_date", "payment_method", "total_charged")
+
+
 def ledger_read_bounds(items: DataFrame) -> DataFrame:
     """Per account: earliest item order date and that date less 7 and 10 days."""
     return (items.groupBy("account_id").agg(F.min("order_date").alias("earliest"))

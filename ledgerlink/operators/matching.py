@@ -2,8 +2,8 @@
 
 Every match is an equi join on ``(account_id, amount)``: matching on amount
 alone would pair strangers' purchases, and the pair spreads even a very large
-account over many partitions.  Date bands are residual conditions of that
-join, so they never become range or cartesian joins.
+account over many partitions.  Date bands add the date's bucket to that key, so
+an amount that recurs for years is only compared with dates nearby.
 """
 
 from __future__ import annotations
@@ -17,17 +17,31 @@ MATCH_COLUMNS = ["id", "account_id", "date", "amount", "order_id", "order_date",
                  "total_charged", "file_id", "line_no"]
 
 
+def _bucket(value, reach: int):
+    """The bucket of a whole number, for a band of ``reach`` either side."""
+    return F.floor(value / (2 * reach + 1))
+
+
+def _near_buckets(value, reach: int):
+    """One or two buckets that hold every number at most ``reach`` away."""
+    return F.explode(F.array_distinct(F.array(_bucket(value - reach, reach), _bucket(value + reach, reach))))
+
+
+def _day(column):
+    return F.unix_date(column)
+
+
 def _order_side(orders: DataFrame) -> DataFrame:
     return orders.select(F.col("account_id").alias("_o_account"), "order_id", "order_date",
                          "total_charged", "file_id", "line_no")
 
 
-def _pair_condition(txns: DataFrame, o: DataFrame, days: int | None):
-    cond = ((txns["account_id"] == o["_o_account"]) & (txns["amount"] == o["total_charged"]))
-    if days is not None:
-        cond = cond & txns["date"].between(F.date_sub(o["order_date"], days),
-                                           F.date_add(o["order_date"], days))
-    return cond
+def _pair_condition(txns: DataFrame, o: DataFrame):
+    return (txns["account_id"] == o["_o_account"]) & (txns["amount"] == o["total_charged"])
+
+
+def _within(days: int, date, other):
+    return date.between(F.date_sub(other, days), F.date_add(other, days))
 
 
 def match_by_amount(ledger: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
@@ -38,16 +52,18 @@ def match_by_amount(ledger: DataFrame, orders: DataFrame, how: str = "inner") ->
     """
     txns = ledger.select("id", "account_id", "date", "amount")
     o = _order_side(orders)
-    return txns.join(o, _pair_condition(txns, o, None), how).select(*MATCH_COLUMNS)
+    return txns.join(o, _pair_condition(txns, o), how).select(*MATCH_COLUMNS)
 
 
 def match_in_window(ledger: DataFrame, orders: DataFrame, days: int = 5,
                     how: str = "left") -> DataFrame:
     """Like :func:`match_by_amount` with ``order_date - days <= date <=
-    order_date + days`` (both ends included) as a residual join condition."""
-    txns = ledger.select("id", "account_id", "date", "amount")
-    o = _order_side(orders)
-    return txns.join(o, _pair_condition(txns, o, days), how).select(*MATCH_COLUMNS)
+    order_date + days`` (both ends included)."""
+    txns = ledger.select("id", "account_id", "date", "amount", _bucket(_day("date"), days).alias("_bucket"))
+    o = _order_side(orders).withColumn("_near", _near_buckets(_day("order_date"), days))
+    cond = (_pair_condition(txns, o) & (txns["_bucket"] == o["_near"])
+            & _within(days, txns["date"], o["order_date"]))
+    return txns.join(o, cond, how).select(*MATCH_COLUMNS)
 
 
 def match_splits(ledger: DataFrame, splits: DataFrame) -> DataFrame:
@@ -64,13 +80,14 @@ def orders_without_charge(orders: DataFrame, charges: DataFrame, days: int = 5)
     """Order rows with a total that no charge of equal amount within the band
     explains (an anti join on the same key and band)."""
     o = orders.where(F.col("total_charged").isNotNull()).select(
-        "account_id", "file_id", "line_no", "order_id", "order_date", "total_charged")
+        "account_id", "file_id", "line_no", "order_id", "order_date", "total_charged",
+        _bucket(_day("order_date"), days).alias("_bucket"))
     c = charges.select(F.col("account_id").alias("_c_account"),
-                       F.col("amount").alias("_c_amount"), F.col("date").alias("_c_date"))
+                       F.col("amount").alias("_c_amount"), F.col("date").alias("_c_date"),
+                       _near_buckets(_day("date"), days).alias("_near"))
     cond = ((o["account_id"] == c["_c_account"]) & (o["total_charged"] == c["_c_amount"])
-            & c["_c_date"].between(F.date_sub(o["order_date"], days),
-                                   F.date_add(o["order_date"], days)))
-    return o.join(c, cond, "left_anti")
+            & (o["_bucket"] == c["_near"]) & _within(days, c["_c_date"], o["order_date"]))
+    return o.join(c, cond, "left_anti").drop("_bucket")
 
 
 def one_to_one_assignment(charges: DataFrame, orders: DataFrame, days: int = 5) -> DataFrame:
@@ -132,14 +149,39 @@ def one_to_one_assignment(charges: DataFrame, orders: DataFrame, days: int = 5)
 
 def unmatched_charges(charges: DataFrame, orders: DataFrame, days: int = 5) -> DataFrame:
     """Charges with no order row of equal amount dated within ``days``."""
-    c = charges.select("id", "account_id", "date", "amount")
+    c = charges.select("id", "account_id", "date", "amount", _bucket(_day("date"), days).alias("_bucket"))
     o = orders.where(F.col("total_charged").isNotNull()).select(
         F.col("account_id").alias("_o_account"), F.col("total_charged").alias("_o_amount"),
-        "order_date")
+        "order_date", _near_buckets(_day("order_date"), days).alias("_near"))
     cond = ((c["account_id"] == o["_o_account"]) & (c["amount"] == o["_o_amount"])
-            & c["date"].between(F.date_sub(o["order_date"], days),
-                                F.date_add(o["order_date"], days)))
-    return c.join(o, cond, "left_anti")
+            & (c["_bucket"] == o["_near"]) & _within(days, c["date"], o["order_date"]))
+    return c.join(o, cond, "left_anti").drop("_bucket")
+
+
+def near_amount_matches(open_charges: DataFrame, orders: DataFrame, card_charges: DataFrame,
+                        tolerance: int = 1000, days: int = 5) -> DataFrame:
+    """Open charges that no order row equals, each with the unpaid order row
+    nearest in amount (at most ``tolerance`` milliunits and ``days`` away).
+
+    Ties go to the nearest date, then to the smaller file and line.  Amount and
+    date buckets are part of the join key; only the best row is kept per charge.
+    """
+    c = unmatched_charges(open_charges, orders, days).select(
+        "*", _bucket(F.col("amount"), tolerance).alias("_amounts"), _bucket(_day("date"), days).alias("_days"))
+    o = (orders_without_charge(orders, card_charges, days).withColumnRenamed("account_id", "_o_account")
+         .withColumn("_near_amounts", _near_buckets(F.col("total_charged"), tolerance))
+         .withColumn("_near_days", _near_buckets(_day("order_date"), days)))
+    off = F.abs(F.col("amount") - F.col("total_charged"))
+    cond = ((F.col("account_id") == F.col("_o_account")) & (F.col("_amounts") == F.col("_near_amounts"))
+            & (F.col("_days") == F.col("_near_days")) & (off <= tolerance)
+            & _within(days, F.col("date"), F.col("order_date")))
+    best = F.min(F.struct(off.alias("off"), F.abs(F.datediff("date", "order_date")).alias("apart"),
+                          "file_id", "line_no", "order_id", "order_date", "total_charged"))
+    return (c.join(o, cond).groupBy("id", "account_id", "date", "amount")
+            .agg(best.alias("o"), F.count(F.lit(1)).alias("candidate_count"))
+            .select("id", "account_id", "date", "amount", "o.file_id", "o.line_no", "o.order_id", "o.order_date",
+                    "o.total_charged", (F.col("amount") - F.col("o.total_charged")).alias("difference"),
+                    "candidate_count"))
 
 
 def refund_matches(ledger: DataFrame, items: DataFrame, max_days: int | None = None) -> DataFrame:
