@@ -1,10 +1,10 @@
 """Memo matching: give each open shop-card charge the memo of the order it
 equals, and derive updates, reviews and counts from the result.
 
-Charges join order rows on ``(account_id, amount)``.  The follow-up grouping
-(one row per charge and order) and the per-charge candidate count are keyed by
-supersets of that join key, so Spark reuses the join's partitioning instead
-of shuffling again.
+Charges join orders on ``(account_id, amount)``.  Orders are reduced to one row
+per amount and counted before that join, and nothing is grouped after it, so
+adaptive execution can split an amount that recurs very often.  Only matching
+within a date window counts per charge afterwards.
 """
 
 from __future__ import annotations
@@ -23,18 +23,36 @@ ANNOTATION_COLUMNS = ["account_id", "id", "date", "amount", "order_id", "memo",
                       "candidate_count"]
 
 
+def _join_counted(charges: DataFrame, orders: DataFrame, total: str, how: str) -> DataFrame:
+    """Charges with each order whose ``total`` equals their amount, and the number of those.
+
+    The join compares negated amounts: counting has already placed the orders by
+    amount, and Spark splits a hot key only where the join itself shuffles.
+    """
+    same_total = Window.partitionBy("account_id", total)
+    counted = orders.withColumn("_orders", F.count("order_id").over(same_total)).select(
+        F.col("account_id").alias("_o_account"), (-F.col(total)).alias("_spent"), "_orders",
+        *[name for name in orders.columns if name not in ("account_id", total)])
+    cond = (F.col("account_id") == F.col("_o_account")) & (-F.col("amount") == F.col("_spent"))
+    return (charges.join(counted, cond, how)
+            .withColumn("candidate_count", F.coalesce("_orders", F.lit(0).cast("long")))
+            .drop("_o_account", "_spent", "_orders"))
+
+
 def _charge_candidates(charges: DataFrame, order_rows: DataFrame, how: str,
                        days: int | None = None) -> DataFrame:
     """One row per charge and distinct matching order_id (``how='left'`` keeps
     unmatched charges once, with a null order)."""
     c = charges.select("account_id", "id", "date", "amount")
+    if days is None:
+        per_order = order_rows.groupBy("account_id", "total_charged", "order_id").agg(
+            F.min("order_date").alias("order_date"), F.min("memo").alias("memo"))
+        return _join_counted(c, per_order, "total_charged", how)
     o = order_rows.select(F.col("account_id").alias("_o_account"),
                           F.col("total_charged").alias("_o_amount"),
                           "order_id", "order_date", "memo")
-    cond = (c["account_id"] == o["_o_account"]) & (c["amount"] == o["_o_amount"])
-    if days is not None:
-        cond = cond & c["date"].between(F.date_sub(o["order_date"], days),
-                                        F.date_add(o["order_date"], days))
+    cond = ((c["account_id"] == o["_o_account"]) & (c["amount"] == o["_o_amount"])
+            & c["date"].between(F.date_sub(o["order_date"], days), F.date_add(o["order_date"], days)))
     pairs = c.join(o, cond, how)
     per_order = pairs.groupBy("account_id", "amount", "id", "date", "order_id").agg(
         F.min("order_date").alias("order_date"), F.min("memo").alias("memo"))
@@ -97,20 +115,15 @@ def itemize_charges(items: DataFrame, orders: DataFrame, ledger: DataFrame) -> D
     splits = order_splits(items, orders)
     charges = since_bound(uncategorized_non_transfers(ledger), items, 7).select(
         "account_id", "id", "amount")
-    s = splits.select(F.col("account_id").alias("_s_account"),
-                      F.col("item_total").alias("_s_total"), "order_id", "memo",
-                      "subtransactions")
-    cond = (charges["account_id"] == s["_s_account"]) & (charges["amount"] == s["_s_total"])
-    pairs = charges.join(s, cond, "left")
-    per_charge = Window.partitionBy("account_id", "amount", "id")
+    pairs = _join_counted(
+        charges, splits.select("account_id", "item_total", "order_id", "memo", "subtransactions"), "item_total", "left")
     unmatched = F.col("order_id").isNull()
     return pairs.select(
         "account_id", "id", "amount", "order_id",
         F.when(unmatched, F.lit(NO_MATCH_MEMO)).otherwise(F.col("memo")).alias("memo"),
         F.when(unmatched, empty_split_lines()).otherwise(F.col("subtransactions"))
         .alias("subtransactions"),
-        F.when(unmatched, F.lit(UNMATCHED_FLAG)).alias("flag_color"),
-        F.count("order_id").over(per_charge).alias("candidate_count"))
+        F.when(unmatched, F.lit(UNMATCHED_FLAG)).alias("flag_color"), "candidate_count")
 
 
 # --- derived from the annotation -------------------------------------------

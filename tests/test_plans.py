@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlink import jobs
+from ledgerlink.plans.annotate import annotate_and_flag
 
 JOBS = ["annotate_and_flag_charges", "annotate_matched_charges", "annotate_charges_in_window",
         "itemize_charges", "suggest_item_combinations", "review_order_memos",
@@ -32,3 +36,31 @@ def test_recent_items_limit_before_the_shuffle(spark, data_root):
     df = jobs.recent_items_per_account(spark, str(data_root / "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_a_dominant_amount_is_split(spark):
+    items = spark.createDataFrame(
+        [(1, date(2025, 1, 1), "o1", "pen", -500, "$0.50", 1, 1), (1, date(2025, 1, 1), "o2", "cap", -500, "$0.50", 1, 2)],
+        "account_id long, order_date date, order_id string, title string, item_total long, "
+        "item_total_text string, file_id long, line_no int")
+    orders = items.select("account_id", "order_date", "order_id", F.col("item_total").alias("total_charged"))
+    ledger = spark.range(0, 60000, 1, 12).select(
+        F.col("id").cast("string").alias("id"), F.lit(1).cast("long").alias("account_id"),
+        F.lit(date(2025, 1, 2)).alias("date"), F.lit(False).alias("approved"), F.lit("AMZ Card").alias("account_name"),
+        F.when(F.col("id") % 10 > 0, -500).otherwise(-F.col("id")).cast("long").alias("amount"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = annotate_and_flag(items, orders, ledger)
+        rows = found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(rows) == 54001 * 2 + 5999
+    assert {r.candidate_count for r in rows if r.amount == -500} == {2}
