@@ -57,12 +57,15 @@ def since_bound(ledger: DataFrame, items: DataFrame, margin_days: int = 7) -> Da
 
     The bounds table has one row per account; adaptive execution broadcasts it
     when its measured size is under the broadcast threshold and otherwise
-    sort-merges with skew splitting of large accounts.
+    sort-merges with splitting of large accounts.  Spark splits only where the
+    join itself shuffles both sides, hence the negated ids: by plain id the
+    bounds would already lie in place.
     """
     bounds = (items.groupBy("account_id")
-              .agg(F.date_sub(F.min("order_date"), margin_days).alias("_bound")))
-    return (ledger.join(bounds, "account_id")
-            .where(F.col("date") >= F.col("_bound")).drop("_bound"))
+              .agg(F.date_sub(F.min("order_date"), margin_days).alias("_bound"))
+              .select((-F.col("account_id")).alias("_account"), "_bound"))
+    return (ledger.join(bounds, -F.col("account_id") == F.col("_account"))
+            .where(F.col("date") >= F.col("_bound")).drop("_account", "_bound"))
 
 
 def lookback_items(items: DataFrame, as_of, days: int = 7) -> DataFrame:

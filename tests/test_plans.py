@@ -38,14 +38,14 @@ def test_recent_items_limit_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_a_dominant_amount_is_split(spark):
+def test_a_dominant_account_and_amount_are_split(spark):
     items = spark.createDataFrame(
         [(1, date(2025, 1, 1), "o1", "pen", -500, "$0.50", 1, 1), (1, date(2025, 1, 1), "o2", "cap", -500, "$0.50", 1, 2)],
         "account_id long, order_date date, order_id string, title string, item_total long, "
         "item_total_text string, file_id long, line_no int")
     orders = items.select("account_id", "order_date", "order_id", F.col("item_total").alias("total_charged"))
     ledger = spark.range(0, 60000, 1, 12).select(
-        F.col("id").cast("string").alias("id"), F.lit(1).cast("long").alias("account_id"),
+        F.col("id").cast("string").alias("id"), F.when(F.col("id") % 50 > 0, 1).otherwise(2).cast("long").alias("account_id"),
         F.lit(date(2025, 1, 2)).alias("date"), F.lit(False).alias("approved"), F.lit("AMZ Card").alias("account_name"),
         F.when(F.col("id") % 10 > 0, -500).otherwise(-F.col("id")).cast("long").alias("amount"))
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
@@ -58,9 +58,10 @@ def test_a_dominant_amount_is_split(spark):
             spark.conf.set(key, value)
         found = annotate_and_flag(items, orders, ledger)
         rows = found.collect()
-        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("skew=true") == 2  # by account for the date bound, then by amount
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
-    assert len(rows) == 54001 * 2 + 5999
+    assert len(rows) == 54000 * 2 + 4800
     assert {r.candidate_count for r in rows if r.amount == -500} == {2}
