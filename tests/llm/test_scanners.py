@@ -1,12 +1,14 @@
 """Personal data and secrets below are made up for these tests."""
 
+import random
 import re
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlink.llm.personal_data import find_personal_data, known_identifiers, luhn
-from ledgerlink.llm.secret_scan import find_secrets, known_secrets, random_span
+from ledgerlink.llm.secret_scan import THRESHOLDS, find_secrets, known_secrets, random_span, random_spans
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -67,6 +69,24 @@ def test_entropy_finds_keys_but_not_words_or_allowed_forms(make_documents):
     assert find_secrets(make_documents(texts).limit(0)).count() == 0
 
 
+def test_entropy_finds_keys_joined_to_names(make_documents):
+    key, groups = "9x7q2m4k8p1z5w3v6b0n", "a8f3-k2m9-p4q7-x1z6-b5n0"
+    texts = [f"client_key={key}", f"SIGNING_KEY={key.upper()}", f"sk_live_{key}", f"/v1/{key}/items", f"Client-Id+{key}",
+             f"see {groups} inside", f"example_{key}", f"{key}-123e4567-e89b-12d3-a456-426614174000",
+             "how-to-bake-bread-in-10-minutes", "REPORT_ITEMS_2024_FINAL_VERSION=3", "1234-5678-9012-3456-7890-1234"]
+    spans = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+             for r in find_secrets(make_documents(texts)).collect()}
+    assert spans == {0: [key], 1: [key.upper()], 2: [key], 3: [key], 4: [texts[4]], 5: [groups], 6: [key], 7: [key],
+                     8: [], 9: [], 10: []}
+
+
+def test_entropy_misses_few_random_keys():
+    draw = random.Random(5)
+    for alphabet in (ascii_lowercase + digits, ascii_uppercase + digits, ascii_letters + digits + "+/"):
+        keys = ["".join(draw.choices(alphabet, k=20)) for _ in range(2000)]
+        assert sum(not random_spans(key, THRESHOLDS) for key in keys) < 0.1 * len(keys)
+
+
 def test_random_span_equals_recounted_windows():
     from collections import Counter
     from math import log2
