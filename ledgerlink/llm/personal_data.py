@@ -6,11 +6,13 @@ number after "call me at":
 
 1. One pass finds the seeds and every other string that could identify someone,
    each with the words before it, its *pattern*.
-2. Patterns and instances form a graph.  In each round a pattern is as sure of
-   a kind as the share of its distinct instances believed to be of that kind,
-   and an instance is as sure as its best pattern; seeds stay certain.
-3. Instances in patterns that are sure enough, with enough instances behind
-   them, are reported with the pattern's kind.
+2. Patterns and instances form a graph.  A pattern is as sure of a kind as the
+   share believed to be of that kind among its distinct instances whose kind is
+   known; those not yet known count neither way.  A pattern that is sure enough,
+   with enough instances behind it, reveals the kind of its other instances.
+   These are as sure as their best pattern and count as known from then on;
+   seeds stay certain.  This goes on until no pattern is added.
+3. Instances in such patterns are reported with the pattern's kind.
 
 Instances are stored as hashes.  Null texts count as empty.  Offsets are code
 points, ends exclusive.  Rows repeating an id and text are reported as one.
@@ -103,28 +105,33 @@ def _scan(batches):
                                          names=["doc_id", "spans", "others"])
 
 
-def pattern_confidence(edges: DataFrame, rounds: int = 3, sure: float = 0.8, support: int = 5) -> DataFrame:
+def pattern_confidence(edges: DataFrame, sure: float = 0.8, support: int = 5) -> DataFrame:
     """Patterns that reveal a kind: (pattern, form, kind).
 
     ``edges`` has one row (pattern, form, value, kind) per pattern and instance;
     ``kind`` is null unless the instance is a seed.
     """
-    seeds = edges.where("kind is not null").select("form", "value", "kind", F.lit(1.0).alias("belief")).distinct()
-    sizes = edges.groupBy("pattern", "form").agg(F.count(F.lit(1)).alias("n"))
+    seeds = (edges.where("kind is not null")
+             .select("form", "value", "kind", F.lit(1.0).alias("belief"), F.lit(True).alias("seed")))
     beliefs, patterns = seeds, None
-    for _ in range(rounds):
-        votes = (edges.drop("kind").join(beliefs, ["form", "value"])
-                 .groupBy("pattern", "form", "kind")
-                 .agg(F.sum("belief").alias("believed"), F.count(F.lit(1)).alias("known"))
-                 .where(F.col("known") >= support))
-        patterns = cut_lineage(votes.join(sizes, ["pattern", "form"])
-                               .withColumn("confidence", F.col("believed") / F.col("n"))
-                               .where(F.col("confidence") >= sure)
-                               .select("pattern", "form", "kind", "confidence"))
+    while True:
+        known = (beliefs.groupBy("form", "value").agg(F.max(F.struct("seed", "belief", "kind")).alias("best"))
+                 .select("form", "value", "best.kind", "best.belief"))
+        open_edges = edges if patterns is None else edges.join(patterns, ["pattern", "form"], "left_anti")
+        added = cut_lineage(
+            open_edges.drop("kind").join(known, ["form", "value"])
+            .groupBy("pattern", "form", "kind").agg(F.sum("belief").alias("believed"), F.count(F.lit(1)).alias("known"))
+            .groupBy("pattern", "form").agg(F.sum("known").alias("n"),
+                                            F.max(F.struct("believed", "known", "kind")).alias("best"))
+            .withColumn("confidence", F.col("best.believed") / F.col("n"))
+            .where((F.col("best.known") >= support) & (F.col("confidence") >= sure))
+            .select("pattern", "form", "best.kind", "confidence"))
+        patterns = added if patterns is None else patterns.unionByName(added)
+        if added.isEmpty():
+            return patterns.select("pattern", "form", "kind")
         learned = (edges.where("kind is null").drop("kind").join(patterns, ["pattern", "form"])
-                   .groupBy("form", "value", "kind").agg(F.max("confidence").alias("belief")))
+                   .select("form", "value", "kind", F.col("confidence").alias("belief"), F.lit(False).alias("seed")))
         beliefs = seeds.unionByName(learned)
-    return patterns.select("pattern", "form", "kind")
 
 
 def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **search) -> DataFrame:

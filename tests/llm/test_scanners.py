@@ -60,6 +60,23 @@ def test_patterns_reveal_unseen_identifiers(make_documents):
     assert find_personal_data(make_documents(texts).limit(0)).count() == 0
 
 
+def test_patterns_reveal_more_identifiers_than_were_known(make_documents):
+    call = [f"please call me at {c}222 555 {i:04d} today" for c in ("+1 ", "") for i in range(50)]
+    # No known form follows these words, but the numbers revealed above do.
+    reach = [f"you can reach us under 222 555 {i:04d} today" for i in range(80)]
+    # As many cards as phones: these words reveal neither.
+    mixed = [f"it says on file {n} here" for n in (
+        *(f"+1 222 555 {i:04d}" for i in range(900, 906)), "4532015112830366", "4111111111111111", "5555555555554444",
+        "4012888888881881", "5105105105105100", "4222222222222220", "222 555 0999")]
+    texts = call + reach + mixed
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["found"]]
+             for r in find_personal_data(make_documents(texts)).collect()}
+    assert [found[i] for i in range(50)] == [[]] * 50
+    assert [found[50 + i] for i in range(50)] == [[("phone", f"222 555 {i:04d}")] for i in range(50)]
+    assert [found[100 + i] for i in range(80)] == [[("phone", f"222 555 {i:04d}")] for i in range(80)]
+    assert not any(found[180 + i] for i in range(len(mixed)))
+
+
 def test_entropy_finds_keys_but_not_words_or_allowed_forms(make_documents):
     key = "q7Zp2LxV9aTn4KcR8wYb3JdM"
     texts = [f"use {key} here", "Donaudampfschifffahrtsgesellschaft", "id 123e4567-e89b-12d3-a456-426614174000",
