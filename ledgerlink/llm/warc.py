@@ -8,8 +8,11 @@ The reader checks every record: the member's checksum, the version line, the
 length, and the payload digest if there is one.  After a failed check it looks
 for the next place where a member or a version line begins and tries again
 there, so that later records are recovered, and reports the bytes in between as
-a gap.  An archive is read by one task and held in memory, so keep archives to
-some hundred megabytes (``records_per_file`` when writing).
+a gap.  A member may hold many records: its decompressed content is searched in
+the same way, and of a damaged member the records before the damage are kept.
+An archive is read by one task and held in memory with the content of one member
+at a time, so keep archives to some hundred megabytes (``records_per_file`` when
+writing).
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ _EMPTY_MEMBER = "\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\x03\x03\x00\x00\x00\x00\x0
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _BEGIN = re.compile(rb"\x1f\x8b\x08|WARC/[0-9]\.[0-9]\r\n")
 _VERSION = re.compile(rb"WARC/[0-9]\.[0-9]\r\n")
+# A header ends at an empty line; a version line before that belongs to another record.
+_HEADER_END = re.compile(rb"\r\n(?:(\r\n)|WARC/[0-9]\.[0-9]\r\n)")
+_CUT_OFF = "cut off"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SCHEMA = ("file string, offset long, length long, record_type string, record_id string, refers_to string, "
           "url string, payload_bytes long, payload_digest string, payload binary, problem string")
@@ -84,31 +90,51 @@ def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str =
      .option("maxRecordsPerFile", records_per_file).text(path))
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends."""
+def _member(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``at``, where it ends, and what is wrong with it.
+
+    A damaged member has the content before the damage.
+    """
     press, parts, fed = zlib.decompressobj(31), [], at
     while not press.eof:
         if fed >= len(data):
-            raise ValueError("cut off")
-        parts.append(press.decompress(data[fed:fed + 65536]))
+            return b"".join(parts), len(data), _CUT_OFF
+        try:
+            parts.append(press.decompress(data[fed:fed + 65536]))
+        except zlib.error as error:
+            parts.append(_before_damage(data, at, fed))
+            return b"".join(parts), min(fed + 65536, len(data)), str(error)
         fed += 65536
-    return b"".join(parts), min(fed, len(data)) - len(press.unused_data)
+    return b"".join(parts), min(fed, len(data)) - len(press.unused_data), None
+
+
+def _before_damage(data: memoryview, at: int, fed: int) -> bytes:
+    """What the damaged piece at ``fed`` of the member at ``at`` still gives, byte by byte."""
+    press, parts = zlib.decompressobj(31), []
+    for start in range(at, fed, 65536):
+        press.decompress(data[start:start + 65536])
+    try:
+        for i in range(fed, len(data)):
+            parts.append(press.decompress(data[i:i + 1]))
+    except zlib.error:
+        pass
+    return b"".join(parts)
 
 
 def parse_record(data: bytes | memoryview, at: int = 0) -> tuple[dict, int]:
     """The record at ``at`` and where it ends; ValueError if a check fails."""
     view = memoryview(data)
-    head = bytes(view[at:at + 65536])
-    stop = head.find(b"\r\n\r\n")
-    if not _VERSION.match(head) or stop < 0:
+    version = _VERSION.match(view, at)
+    stop = _HEADER_END.search(view, version.end() - 2) if version else None
+    if not stop or not stop[1]:
         raise ValueError("no version line or header end")
     fields = {}
-    for line in head[:stop].split(b"\r\n")[1:]:
+    for line in bytes(view[at:stop.start()]).split(b"\r\n")[1:]:
         name, _, value = line.decode("utf-8", "replace").partition(":")
         fields[name.strip().lower()] = value.strip()
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no length")
-    start, end = at + stop + 4, at + stop + 4 + int(fields["content-length"])
+    start, end = stop.end(), stop.end() + int(fields["content-length"])
     if bytes(view[end:end + 4]) != b"\r\n\r\n":
         raise ValueError("wrong length")
     payload = bytes(view[start:end])
@@ -129,8 +155,34 @@ def parse_record(data: bytes | memoryview, at: int = 0) -> tuple[dict, int]:
             "payload_digest": found, "payload": payload}, end + 4
 
 
-def salvage(data: bytes):
-    """Every readable record of an archive, and a row for each gap between them."""
+def _inside(content: bytes, damage: str | None):
+    """Records and gaps in the content of a member.
+
+    Records of a damaged member say so in ``problem``.  The last one before a
+    wrong byte is left out, as the damage may have begun in it.
+    """
+    held = None
+    for row in salvage(content, members=False):
+        if damage is None:
+            if row["record_type"] == "gap":
+                row["problem"] += f" ({row['length']} bytes from {row['offset']} of the member's content)"
+            yield row
+        elif row["record_type"] != "gap":
+            row["problem"] = f"in a damaged member: {damage}"
+            if damage == _CUT_OFF:
+                yield row
+            else:
+                if held:
+                    yield held
+                held = row
+
+
+def salvage(data: bytes, members: bool = True):
+    """Every readable record of an archive, and a row for each gap between them.
+
+    Records and gaps inside one gzip member share its offset and length.
+    Without ``members``, only uncompressed records are looked for.
+    """
     view, at, lost, problem = memoryview(data), 0, None, None
 
     def gap(end: int) -> dict:
@@ -138,17 +190,22 @@ def salvage(data: bytes):
 
     while at < len(data):
         try:
-            if data[at:at + 3] == b"\x1f\x8b\x08":
-                content, end = _member(view, at)
-                found, used = parse_record(content) if content else (None, 0)
-                if used != len(content):
-                    raise ValueError("more than one record in a member")
+            if members and data[at:at + 3] == b"\x1f\x8b\x08":
+                content, end, damage = _member(view, at)
+                for row in _inside(content, damage):
+                    if lost is not None:
+                        yield gap(at)
+                        lost = None
+                    yield {**row, "offset": at, "length": end - at}
+                if damage is not None:
+                    raise ValueError(damage)
+                found = None
             else:
                 found, end = parse_record(view, at)
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             if lost is None:
                 lost, problem = at, str(error)
-            following = _BEGIN.search(data, at + 1)
+            following = (_BEGIN if members else _VERSION).search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if lost is not None:
@@ -164,7 +221,8 @@ def salvage(data: bytes):
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Records and gaps of all archives below ``path``; see :data:`SCHEMA`.
 
-    Gaps have ``record_type`` gap, and ``problem`` says which check failed.
+    Gaps have ``record_type`` gap, and ``problem`` says which check failed.  Other
+    records have a ``problem`` only if they come from a damaged member.
     """
     names = [field.split()[0] for field in SCHEMA.split(", ")]
     kinds = [{"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[f.split()[1]] for f in SCHEMA.split(", ")]

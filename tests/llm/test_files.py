@@ -47,6 +47,29 @@ def test_later_records_survive_damage():
     assert list(salvage(b"")) == [] and len(list(salvage(b"no archive"))) == 1
 
 
+def test_members_with_many_records():
+    import gzip
+    parts = archive(False)
+    ids = lambda rows: [r["record_id"] for r in rows if r["record_type"] != "gap"]
+    whole = gzip.compress(b"".join(parts))
+    assert ids(salvage(whole)) == [str(i) for i in range(9)]
+    assert all(r.get("problem") is None for r in salvage(whole))
+    parts[3] = parts[3].replace(b"x" * 500, b"x" * 499 + b"y")  # a wrong payload under a right checksum
+    rows = list(salvage(gzip.compress(b"".join(parts)) + gzip.compress(parts[0])))
+    assert ids(rows) == ["0", "1", "2", "4", "5", "6", "7", "8", "0"]
+    assert [r["problem"].split(" (")[0] for r in rows if r["record_type"] == "gap"] == ["wrong payload digest"]
+    for damaged in (whole[:len(whole) * 2 // 3], whole[:-8] + b"\0" * 8):
+        rows = list(salvage(damaged + gzip.compress(parts[8])))
+        assert ids(rows)[:5] == ["0", "1", "2", "3", "4"] and ids(rows)[-1] == "8"
+        assert rows[0]["problem"] and not rows[-1].get("problem")
+
+
+def test_long_addresses_are_read_back(spark, tmp_path):
+    url = "http://a/" + "b" * 200_000
+    write_warc(spark.createDataFrame([(1, url, "text")], "page_id long, url string, html string"), str(tmp_path / "w"))
+    assert [(r["record_type"], r["url"]) for r in read_warc(spark, str(tmp_path / "w")).collect()] == [("response", url)]
+
+
 def test_tokens_round_trip(spark, make_documents, tmp_path):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
