@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import contamination, mixing, near_duplicates, personal_data, secret_scan, sharding, token_files, toxicity
+from . import (centroid_clusters, contamination, license_scan, mixing, near_duplicates, personal_data, secret_scan, sharding, token_files,
+               toxicity, vector_codes)
 from .spans import count_kind, of_kind, spans_text
+from .vectors import written
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +100,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings, with each vector's distance from its centroid."""
+    return centroid_clusters.with_inertia(centroid_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as a code of sixteen bytes, with what the code loses."""
+    found = vector_codes.encode_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), keep=("label",))
+    coded = written(found.coded, "coded-vectors")
+    return vector_codes.with_label_error(coded).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses each document names, and where their usual phrases stand."""
+    blocks = F.col("blocks")
+    phrases = F.filter(blocks, lambda b: b["phrase"])
+    starts = F.transform(phrases, lambda b: b["start"].cast("long"))
+    labels = F.array_sort(F.array_distinct(F.transform(phrases, lambda b: b["label"])))
+    return license_scan.find_license_text(_documents(spark, folder)).select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), F.array_join(labels, ",").alias("base_labels"),
+        F.array_join(license_scan.license_labels(blocks), ",").alias("labels"),
+        F.coalesce(F.array_max(F.transform(blocks, lambda b: b["shared"])), F.lit(0.0)).alias("score"))
