@@ -61,15 +61,22 @@ class ToxicityModel:
 
 def training_sample(documents: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str,
                     sample: int) -> DataFrame:
-    """About ``sample`` labelled texts of each class at most: (label, text)."""
+    """About ``sample`` labelled texts of each class at most: (label, text).
+
+    Their ids are picked first; being so few, they go to where the texts are.
+    Repeated labels count once.
+    """
     known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     share = F.lit(0.0)
     for value in (0, 1):
         share = F.when(F.col("label") == value, min(1.0, sample / max(1, sizes.get(value, 0)))).otherwise(share)
     draw = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 30)) / float(1 << 30)
+    picked = cut_lineage(known.where(draw < share).distinct())
+    if picked.count() <= 4 * sample:
+        picked = F.broadcast(picked)
     return (documents.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .join(known.where(draw < share), "id").select("label", "text"))
+            .join(picked, "id").select("label", "text"))
 
 
 def train(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
