@@ -3,11 +3,15 @@
 Token counts are summed per source, and each source gets a target share of the
 mix.  Its repetition rate is target / tokens: every document is taken
 floor(rate) times, plus once more with the probability that remains, drawn from
-a seed hashed from its source and id.
+a seed hashed from its source, id and text.
 
-Independent draws would let a few long documents pull a small source far from
-its target, so the draws of a source are spread evenly over its documents in
-order of size: each one alone is still taken with exactly that probability.
+A draw is a number from 0 to 1, and a document is taken once more if it lies
+below the source's limit.  With the bare fraction as the limit, a few long
+documents could pull a small source far from its target.  So the tokens are also
+summed by draw, and the limit is set where the documents below it hold the
+tokens that are still missing; it differs from the fraction by chance only.
+
+Documents are read twice and never shuffled: only sums per source and draw are.
 """
 
 from __future__ import annotations
@@ -18,8 +22,8 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from ..operators.ranking import position_within
 
-SPREAD = 0.6180339887498949
-SLICE_ROWS = 50_000
+DRAWS = 1 << 12
+BROADCAST_SOURCES = 100_000
 
 
 def token_count(text: Column) -> Column:
@@ -27,12 +31,6 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def source_sizes(documents: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
-    """Documents and tokens of each source; a null source is a source too."""
-    return (documents.groupBy(F.col(source).alias("source"))
-            .agg(F.sum(token_count(F.col(text))).alias("source_size"), F.count(F.lit(1)).alias("n_docs")))
-
-
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
                    total: float = 1.5, most: float = 2.0) -> DataFrame:
     """Add each source's ``target``.
@@ -64,23 +62,29 @@ def mix_sources(documents: DataFrame, doc_id: str = "doc_id", source: str = "sou
                 text: str = "text", seed: int = 0, keep: list[str] | None = None, **shares) -> DataFrame:
     """How often the mix takes each document: (row, size, source_size, target, copies).
 
-    ``row`` holds the document's own columns, or those in ``keep``, whatever their names.  Documents
-    without tokens are taken as often as others of their source; a source
-    without any tokens has rate 0.
+    ``row`` holds the document's own columns, or those in ``keep``, whatever their names.  A null
+    source is a source too.  Documents without tokens are taken as often as others of their source;
+    a source without any tokens has rate 0.  Rows that repeat an id and text are drawn together.
     """
-    targets = source_targets(source_sizes(documents, source, text), **shares)
     rows = documents.select(F.struct(*(keep or ["*"])).alias("row"), F.col(source).alias("source"),
-                            F.col(doc_id).alias("id"), token_count(F.col(text)).alias("size"))
-    rated = (rows.join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")), "left")
-             .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-             .withColumn("draw", F.xxhash64(F.lit(seed), "source", "id"))
-             .withColumn("slice", F.pmod("draw", F.ceil(F.col("n_docs") / SLICE_ROWS))))
-    turn = F.row_number().over(Window.partitionBy("source", "slice").orderBy("size", "draw", "id"))
-    start = F.pmod(F.xxhash64(F.lit(seed), "source", "slice"), F.lit(1 << 30)) / float(1 << 30)
-    spread = start + turn * SPREAD
-    extra = (spread - F.floor(spread)) < F.col("rate") - F.floor("rate")
-    return rated.select("row", "size", "source_size", "target",
-                        (F.floor("rate") + extra.cast("long")).alias("copies"))
+                            token_count(F.col(text)).alias("size"),
+                            F.pmod(F.xxhash64(F.lit(seed), F.col(source), F.col(doc_id), F.col(text)), F.lit(DRAWS)).alias("draw"))
+    drawn = cut_lineage(rows.groupBy("source", "draw").agg(F.sum("size").alias("tokens"), F.count(F.lit(1)).alias("n")))
+    targets = source_targets(drawn.groupBy("source").agg(F.sum("tokens").alias("source_size"), F.sum("n").alias("n_docs")), **shares)
+    rated = cut_lineage(targets.select(
+        F.col("source").alias("named"), "source_size", "target",
+        F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)).alias("always")))
+    before = F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")) - F.col("tokens") / 2
+    limits = (drawn.join(rated, F.col("source").eqNullSafe(F.col("named")))
+              .withColumn("taken", before < F.col("target") - F.col("always") * F.col("source_size"))
+              .groupBy("named", "source_size", "target", "always")
+              .agg(F.coalesce(F.max(F.when(F.col("taken"), F.col("draw"))), F.lit(-1)).alias("limit")))
+    limits = cut_lineage(limits)
+    if limits.count() <= BROADCAST_SOURCES:
+        limits = F.broadcast(limits)
+    return (rows.join(limits, F.col("source").eqNullSafe(F.col("named")))
+            .select("row", "size", "source_size", "target",
+                    (F.col("always") + (F.col("draw") <= F.col("limit")).cast("long")).alias("copies")))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
