@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import checks, filters, matching, splits, stats, summaries
-from .plans import annotate, suggest
+from .plans import annotate, landed, suggest
 from .plans.inputs import load_typed, typed_inputs
+from .session import scratch_path
 from .sources import reports
 from .sources.ledger import current_ledger
-from .sources.tables import load_tables
+from .sources.tables import load_tables, read_table
 
 
 # --- ingestion ---------------------------------------------------------------
@@ -300,6 +301,12 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     return annotate.run_counts(raw, t.items, t.orders, a)
 
 
+def reconcile_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotations straight from unparsed exports and ledger responses (table
+    ``landed_files``); typed tables, quarantine and updates go to a new shared folder."""
+    return landed.reconcile_landed_files(read_table(spark, folder, "landed_files"), scratch_path(spark, "landed"))
+
+
 # --- combination search ------------------------------------------------------
 
 def recent_items_per_account(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,11 +72,13 @@ def read_report(spark: SparkSession, path: str, style: str = "space") -> DataFra
     """Read headered CSV exports as text, with normalised header names.
 
     Quotes inside fields are doubled in exports, so the escape character is
-    the quote itself; every column stays a string until typed.  Each row keeps
-    its source file name and modification time from the file metadata.
+    the quote itself, and titles may hold line breaks; every column stays a
+    string until typed.  Each row keeps its source file name and modification
+    time from the file metadata.  For exports of many accounts and layouts see
+    :mod:`.landed`.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).option("mode", "PERMISSIVE")
+           .option("inferSchema", False).option("mode", "PERMISSIVE").option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     raw = raw.select("*", F.col("_metadata.file_name").alias("_source_file"),
