@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import checks, filters, matching, splits, stats, summaries
+from .functions.dates import parse_iso_date
+from .operators import checks, filters, matching, past_items, recurring, splits, stats, summaries
 from .plans import annotate, landed, suggest
 from .plans.inputs import load_typed, typed_inputs
 from .session import scratch_path
@@ -288,6 +289,12 @@ def apply_ledger_updates(spark: SparkSession, folder: str) -> DataFrame:
     return annotate.apply_ledger_updates(a, t.ledger)
 
 
+def publish_itemized_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Splits the ledger does not hold yet, as JSON documents per account (a dry run)."""
+    t = load_typed(spark, folder)
+    return annotate.publish_itemized_updates(annotate.itemize_charges(t.items, t.orders, t.ledger), t.ledger)
+
+
 def match_coverage_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and month: charges matched once, ambiguously, or not."""
     return annotate.match_coverage_by_account(_annotations(spark, folder)[1])
@@ -321,6 +328,14 @@ def explain_charges_by_combinations(spark: SparkSession, folder: str) -> DataFra
     return suggest.explain_charges_by_combinations(t.items, t.ledger, 3)
 
 
+def explain_past_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Open shop-card charges of any age with each set of up to 3 items of the
+    15 days before that adds up to them."""
+    t = load_typed(spark, folder)
+    transfer = F.coalesce(F.col("payee_name").contains("Transfer"), F.lit(False))
+    return past_items.explain_past_charges(t.items, filters.open_card_charges(t.ledger).where(~transfer))
+
+
 def unexplained_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Unapproved charges no set of up to 3 recent items adds up to."""
     t = load_typed(spark, folder)
@@ -367,6 +382,18 @@ def find_combinations_for_charge(spark: SparkSession, folder: str) -> DataFrame:
                                                 pick["amount"], 5)
 
 
+def recurring_shop_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions: equal card charges in three or more successive months with no order behind them."""
+    t = load_typed(spark, folder)
+    return recurring.recurring_shop_charges(_card_charges(spark, folder, t.ledger), t.orders)
+
+
+def _card_charges(spark: SparkSession, folder: str, ledger: DataFrame) -> DataFrame:
+    """Shop-card transactions of saved responses and of the ledger's own register."""
+    register = read_table(spark, folder, "ledger_register").withColumn("date", parse_iso_date("date"))
+    return ledger.unionByName(register, allowMissingColumns=True).where(filters.shop_card())
+
+
 # --- checks and statistics ---------------------------------------------------
 
 def split_sum_check(spark: SparkSession, folder: str) -> DataFrame:

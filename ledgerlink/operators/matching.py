@@ -147,9 +147,9 @@ def one_to_one_assignment(charges: DataFrame, orders: DataFrame, days: int = 5)
     return chosen.select(*cols)
 
 
-def unmatched_charges(charges: DataFrame, orders: DataFrame, days: int = 5) -> DataFrame:
-    """Charges with no order row of equal amount dated within ``days``."""
-    c = charges.select("id", "account_id", "date", "amount", _bucket(_day("date"), days).alias("_bucket"))
+def unmatched_charges(charges: DataFrame, orders: DataFrame, days: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Charges with no order row of equal amount dated within ``days``; ``keep`` names further columns."""
+    c = charges.select("id", "account_id", "date", "amount", *keep, _bucket(_day("date"), days).alias("_bucket"))
     o = orders.where(F.col("total_charged").isNotNull()).select(
         F.col("account_id").alias("_o_account"), F.col("total_charged").alias("_o_amount"),
         "order_date", _near_buckets(_day("order_date"), days).alias("_near"))

@@ -17,7 +17,7 @@ from ..functions.text import NO_MATCH_MEMO, UNMATCHED_FLAG, empty_split_lines
 from ..operators.filters import open_card_charges, since_bound, uncategorized_non_transfers
 from ..operators.splits import order_splits
 from ..operators.summaries import ORDER_KEY, memo_table
-from ..sources.sinks import merge_updates, update_payloads
+from ..sources.sinks import merge_updates, update_payloads, write_payloads
 
 ANNOTATION_COLUMNS = ["account_id", "id", "date", "amount", "order_id", "memo", "flag_color",
                       "candidate_count"]
@@ -164,6 +164,30 @@ def build_update_payloads(annotations: DataFrame, batch_size: int = 500) -> Data
     return update_payloads(updates, batch_size=batch_size)
 
 
+def changed_itemized_updates(itemized: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Splits of unambiguously itemised charges that differ from what the ledger holds.
+
+    Text is compared exactly, null only equals null, and split lines are compared in order.
+    """
+    sent = ["memo", "subtransactions", "flag_color"]
+    updates = unambiguous_updates(itemized).select("account_id", "id", *sent)
+    current = ledger.select("id", *[F.col(c).alias(f"_{c}") for c in sent])
+    same = F.lit(True)
+    for c in sent:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return updates.join(current, "id").where(~same).select("account_id", "id", *sent)
+
+
+def publish_itemized_updates(itemized: DataFrame, ledger: DataFrame, batch_size: int = 500, path: str | None = None) -> DataFrame:
+    """Changed splits as JSON documents per account for the ledger service.
+
+    They are written below ``path``, a new folder; without one this is a dry
+    run that only returns them.
+    """
+    documents = update_payloads(changed_itemized_updates(itemized, ledger), ["id", "memo", "subtransactions", "flag_color"], batch_size)
+    return write_payloads(documents, path or "", dry_run=path is None)
+
+
 def apply_ledger_updates(annotations: DataFrame, ledger: DataFrame) -> DataFrame:
     """The current ledger with unambiguous memo and flag updates merged by id."""
     updates = unambiguous_updates(annotations).select("id", "memo", "flag_color")

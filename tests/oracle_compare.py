@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import Row
 
-from ledgerlink.sources.tables import TABLE_NAMES
-
 
 def normalize(v):
     if v is None:
@@ -34,8 +33,8 @@ def normalize(v):
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(normalize(x) for x in r) for r in cur.fetchall()]
