@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import parse_iso_date
-from .operators import checks, filters, matching, past_items, recurring, splits, stats, summaries
+from .operators import checks, filters, matching, part_payments, past_items, recurring, splits, stats, summaries
 from .plans import annotate, landed, suggest
 from .plans.inputs import load_typed, typed_inputs
 from .session import scratch_path
@@ -225,6 +225,12 @@ def missing_export_periods(spark: SparkSession, folder: str) -> DataFrame:
     return checks.missing_export_periods(filters.open_card_charges(current_ledger(t.ledger_txns)), t.report_files)
 
 
+def orders_paid_in_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that two or three charges paid together, where no single one did."""
+    t = load_typed(spark, folder)
+    return part_payments.orders_paid_in_parts(t.orders, t.ledger.where(filters.shop_card()))
+
+
 def one_to_one_charge_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Charges assigned to order rows one to one, nearest date first."""
     t = load_typed(spark, folder)

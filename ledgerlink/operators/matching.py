@@ -31,6 +31,16 @@ def _day(column):
     return F.unix_date(column)
 
 
+def day_bucket(date, days: int):
+    """The bucket of a date, to join it with dates at most ``days`` away (see :func:`near_day_buckets`)."""
+    return _bucket(_day(date), days)
+
+
+def near_day_buckets(date, days: int):
+    """One or two rows with the buckets that hold every date at most ``days`` away."""
+    return _near_buckets(_day(date), days)
+
+
 def _order_side(orders: DataFrame) -> DataFrame:
     return orders.select(F.col("account_id").alias("_o_account"), "order_id", "order_date",
                          "total_charged", "file_id", "line_no")
@@ -40,7 +50,7 @@ def _pair_condition(txns: DataFrame, o: DataFrame):
     return (txns["account_id"] == o["_o_account"]) & (txns["amount"] == o["total_charged"])
 
 
-def _within(days: int, date, other):
+def within_days(days: int, date, other):
     return date.between(F.date_sub(other, days), F.date_add(other, days))
 
 
@@ -62,7 +72,7 @@ def match_in_window(ledger: DataFrame, orders: DataFrame, days: int = 5,
     txns = ledger.select("id", "account_id", "date", "amount", _bucket(_day("date"), days).alias("_bucket"))
     o = _order_side(orders).withColumn("_near", _near_buckets(_day("order_date"), days))
     cond = (_pair_condition(txns, o) & (txns["_bucket"] == o["_near"])
-            & _within(days, txns["date"], o["order_date"]))
+            & within_days(days, txns["date"], o["order_date"]))
     return txns.join(o, cond, how).select(*MATCH_COLUMNS)
 
 
@@ -86,7 +96,7 @@ def orders_without_charge(orders: DataFrame, charges: DataFrame, days: int = 5)
                        F.col("amount").alias("_c_amount"), F.col("date").alias("_c_date"),
                        _near_buckets(_day("date"), days).alias("_near"))
     cond = ((o["account_id"] == c["_c_account"]) & (o["total_charged"] == c["_c_amount"])
-            & (o["_bucket"] == c["_near"]) & _within(days, c["_c_date"], o["order_date"]))
+            & (o["_bucket"] == c["_near"]) & within_days(days, c["_c_date"], o["order_date"]))
     return o.join(c, cond, "left_anti").drop("_bucket")
 
 
@@ -154,7 +164,7 @@ def unmatched_charges(charges: DataFrame, orders: DataFrame, days: int = 5, keep
         F.col("account_id").alias("_o_account"), F.col("total_charged").alias("_o_amount"),
         "order_date", _near_buckets(_day("order_date"), days).alias("_near"))
     cond = ((c["account_id"] == o["_o_account"]) & (c["amount"] == o["_o_amount"])
-            & (c["_bucket"] == o["_near"]) & _within(days, c["date"], o["order_date"]))
+            & (c["_bucket"] == o["_near"]) & within_days(days, c["date"], o["order_date"]))
     return c.join(o, cond, "left_anti").drop("_bucket")
 
 
@@ -174,7 +184,7 @@ def near_amount_matches(open_charges: DataFrame, orders: DataFrame, card_charges
     off = F.abs(F.col("amount") - F.col("total_charged"))
     cond = ((F.col("account_id") == F.col("_o_account")) & (F.col("_amounts") == F.col("_near_amounts"))
             & (F.col("_days") == F.col("_near_days")) & (off <= tolerance)
-            & _within(days, F.col("date"), F.col("order_date")))
+            & within_days(days, F.col("date"), F.col("order_date")))
     best = F.min(F.struct(off.alias("off"), F.abs(F.datediff("date", "order_date")).alias("apart"),
                           "file_id", "line_no", "order_id", "order_date", "total_charged"))
     return (c.join(o, cond).groupBy("id", "account_id", "date", "amount")
