@@ -36,9 +36,14 @@ def day_bucket(date, days: int):
     return _bucket(_day(date), days)
 
 
+def buckets_around(date, days: int):
+    """The buckets that hold every date at most ``days`` away, as a list of two."""
+    return F.array(_bucket(_day(date) - days, days), _bucket(_day(date) + days, days))
+
+
 def near_day_buckets(date, days: int):
     """One or two rows with the buckets that hold every date at most ``days`` away."""
-    return _near_buckets(_day(date), days)
+    return F.explode(F.array_distinct(buckets_around(date, days)))
 
 
 def _order_side(orders: DataFrame) -> DataFrame:

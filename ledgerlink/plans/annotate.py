@@ -3,8 +3,7 @@ equals, and derive updates, reviews and counts from the result.
 
 Charges join orders on ``(account_id, amount)``.  Orders are reduced to one row
 per amount and counted before that join, and nothing is grouped after it, so
-adaptive execution can split an amount that recurs very often.  Only matching
-within a date window counts per charge afterwards.
+adaptive execution can split an amount that recurs very often.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.money import milliunits_to_dollars
 from ..functions.text import NO_MATCH_MEMO, UNMATCHED_FLAG, empty_split_lines
 from ..operators.filters import open_card_charges, since_bound, uncategorized_non_transfers
+from ..operators.matching import buckets_around, day_bucket, within_days
 from ..operators.splits import order_splits
 from ..operators.summaries import ORDER_KEY, memo_table
 from ..sources.sinks import merge_updates, update_payloads, write_payloads
@@ -39,25 +39,34 @@ def _join_counted(charges: DataFrame, orders: DataFrame, total: str, how: str) -
             .drop("_o_account", "_spent", "_orders"))
 
 
-def _charge_candidates(charges: DataFrame, order_rows: DataFrame, how: str,
-                       days: int | None = None) -> DataFrame:
+def _charge_candidates(charges: DataFrame, order_rows: DataFrame, how: str) -> DataFrame:
     """One row per charge and distinct matching order_id (``how='left'`` keeps
     unmatched charges once, with a null order)."""
-    c = charges.select("account_id", "id", "date", "amount")
-    if days is None:
-        per_order = order_rows.groupBy("account_id", "total_charged", "order_id").agg(
-            F.min("order_date").alias("order_date"), F.min("memo").alias("memo"))
-        return _join_counted(c, per_order, "total_charged", how)
-    o = order_rows.select(F.col("account_id").alias("_o_account"),
-                          F.col("total_charged").alias("_o_amount"),
-                          "order_id", "order_date", "memo")
-    cond = ((c["account_id"] == o["_o_account"]) & (c["amount"] == o["_o_amount"])
-            & c["date"].between(F.date_sub(o["order_date"], days), F.date_add(o["order_date"], days)))
-    pairs = c.join(o, cond, how)
-    per_order = pairs.groupBy("account_id", "amount", "id", "date", "order_id").agg(
+    per_order = order_rows.groupBy("account_id", "total_charged", "order_id").agg(
         F.min("order_date").alias("order_date"), F.min("memo").alias("memo"))
-    per_charge = Window.partitionBy("account_id", "amount", "id")
-    return per_order.withColumn("candidate_count", F.count("order_id").over(per_charge))
+    return _join_counted(charges.select("account_id", "id", "date", "amount"), per_order, "total_charged", how)
+
+
+def _candidates_in_window(charges: DataFrame, order_rows: DataFrame, days: int) -> DataFrame:
+    """One row per charge and distinct order_id of equal amount dated within
+    ``days``; charges without one keep a row with a null order.
+
+    An order's rows of one amount are gathered before the join, and the date's
+    bucket is part of its key, so each charge meets an order once.
+    """
+    charges = charges.select("account_id", "id", "date", "amount", day_bucket("date", days).alias("_bucket"))
+    per_order = (order_rows.where(F.col("total_charged").isNotNull())
+                 .groupBy(F.col("account_id").alias("_o_account"), F.col("total_charged").alias("_o_amount"), "order_id")
+                 .agg(F.collect_set(F.struct("order_date", "memo")).alias("_rows"))
+                 .withColumn("_near", F.explode(F.array_distinct(F.flatten(
+                     F.transform("_rows", lambda r: buckets_around(r["order_date"], days)))))))
+    near = lambda r: within_days(days, F.col("date"), r["order_date"])
+    cond = ((F.col("account_id") == F.col("_o_account")) & (F.col("amount") == F.col("_o_amount"))
+            & (F.col("_bucket") == F.col("_near")) & F.exists("_rows", near))
+    matched = F.filter("_rows", near)
+    return charges.join(per_order, cond, "left").select(
+        "account_id", "id", "date", "amount", "order_id", F.array_min(matched["order_date"]).alias("order_date"),
+        F.array_min(matched["memo"]).alias("memo"))
 
 
 def _flag_unmatched(df: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def annotate_in_window(items: DataFrame, orders: DataFrame, ledger: DataFrame,
     its category."""
     order_rows = memo_order_rows(items, orders, "bracket", "left")
     charges = since_bound(open_card_charges(ledger), items, 10)
-    out = _charge_candidates(charges, order_rows, "left", days)
+    out = _candidates_in_window(charges, order_rows, days)
     return out.select(
         "account_id", "id", "date", "amount", "order_id", "order_date", "memo",
         F.when(F.col("memo").isNull(), F.lit(UNMATCHED_FLAG)).alias("flag_color"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink import jobs
-from ledgerlink.plans.annotate import annotate_and_flag
+from ledgerlink.plans.annotate import annotate_and_flag, annotate_in_window
 
 JOBS = ["annotate_and_flag_charges", "annotate_matched_charges", "annotate_charges_in_window",
         "itemize_charges", "suggest_item_combinations", "review_order_memos",
@@ -38,7 +38,8 @@ def test_recent_items_limit_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_a_dominant_account_and_amount_are_split(spark):
+@pytest.mark.parametrize("annotate", [annotate_and_flag, annotate_in_window])
+def test_a_dominant_account_and_amount_are_split(spark, annotate):
     items = spark.createDataFrame(
         [(1, date(2025, 1, 1), "o1", "pen", -500, "$0.50", 1, 1), (1, date(2025, 1, 1), "o2", "cap", -500, "$0.50", 1, 2)],
         "account_id long, order_date date, order_id string, title string, item_total long, "
@@ -56,7 +57,7 @@ def test_a_dominant_account_and_amount_are_split(spark):
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        found = annotate_and_flag(items, orders, ledger)
+        found = annotate(items, orders, ledger)
         rows = found.collect()
         plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert plan.count("skew=true") == 2  # by account for the date bound, then by amount
@@ -64,4 +65,5 @@ def test_a_dominant_account_and_amount_are_split(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert len(rows) == 54000 * 2 + 4800
-    assert {r.candidate_count for r in rows if r.amount == -500} == {2}
+    if annotate is annotate_and_flag:
+        assert {r.candidate_count for r in rows if r.amount == -500} == {2}
