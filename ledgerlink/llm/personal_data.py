@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .spans import SPANS, SPANS_ARROW
+from .spans import SPANS, SPANS_ARROW, Covered
 
 KINDS = ("email", "ip", "card", "phone")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -35,7 +35,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9][\x20().0-9-]{5,}[0-9](?![\w-])")
+_NUMBER_RUN = re.compile(r"[\x20().0-9-]{7,}")
+_NUMBER_START = re.compile(r"(?<![\w.+-])\(?[0-9]")
+_NUMBER_END = re.compile(r"[0-9](?![\w-])")
 _ADDRESS = re.compile(r"(?<![\w.+-])[\w.+-]+ ?(?:\((?:at)\)|\[at\]|@) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)*")
 _WORD = re.compile(r"[^\W\d_]+")
 _FOUND = ("doc_id {id}, spans " + SPANS + ", others array<struct<start: int, end: int, kind: string, "
@@ -76,16 +78,24 @@ def known_identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _numbers(text: str):
+    """Numbers of 7 characters or more, from the first that can begin one to the last that can end it."""
+    for run in _NUMBER_RUN.finditer(text):
+        first = _NUMBER_START.search(text, run.start(), run.end())
+        if first:
+            last = next((i for i in range(run.end() - 1, first.end() + 4, -1) if _NUMBER_END.match(text, i)), None)
+            if last:
+                yield first.start(), last + 1
+
+
 def _occurrences(text: str, known: list[tuple[str, int, int]]):
     """Seeds and other possible identifiers, each with the two words before it."""
     found = [(a, b, kind, "address" if kind == "email" else "number") for kind, a, b in known]
-    for form, pattern, used in (("number", _NUMBER, True),
-                                ("address", _ADDRESS, "@" in text or "(at)" in text or "[at]" in text)):
-        for m in pattern.finditer(text) if used else ():
-            digits = sum(c.isdigit() for c in m.group())
-            if (form == "address" or 7 <= digits <= 19) and not any(
-                    a < m.end() and m.start() < b for _, a, b in known):
-                found.append((m.start(), m.end(), None, form))
+    seeds = Covered((a, b) for _, a, b in known)
+    found += [(a, b, None, "number") for a, b in _numbers(text)
+              if 7 <= sum(c.isdigit() for c in text[a:b]) <= 19 and not seeds.overlaps(a, b)]
+    if "@" in text or "(at)" in text or "[at]" in text:
+        found += [(m.start(), m.end(), None, "address") for m in _ADDRESS.finditer(text) if not seeds.overlaps(m.start(), m.end())]
     for start, end, kind, form in found:
         before = _WORD.findall(text[max(0, start - 60):start])[-2:]
         yield {"start": start, "end": end, "kind": kind, "form": form,

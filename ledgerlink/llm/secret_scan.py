@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .spans import SPANS, SPANS_ARROW
+from .spans import SPANS, SPANS_ARROW, Covered
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -35,7 +35,7 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
 _PART = re.compile(r"[A-Za-z0-9]+")
 # Inside a string "=" ends a name; only at its end can it belong to a key.
-_NAME_END = r"=+(?=[^=])"
+_NAME_END = r"(?<!=)=++(?=[^=])"
 
 WINDOW = 20
 # What a window of each class must reach: bits per character, and changes between
@@ -154,12 +154,12 @@ def scan_text(text: str, cut: re.Pattern, thresholds: dict[str, tuple[tuple[floa
     ``cut`` matches what cannot be part of a key.
     """
     found = known_secrets(text)
-    known = tuple(found)
+    known = Covered((a, b) for a, _, b in found)
     for m in _CANDIDATE.finditer(text):
         for at, string in _between(m.group(), cut):
             for start, end in random_spans(string, thresholds):
                 start, end = m.start() + at + start, m.start() + at + end
-                if not any(a < end and start < b for a, _, b in known):
+                if not known.overlaps(start, end):
                     found.append((start, "entropy", end))
     order = (*KINDS, "entropy")
     found.sort(key=lambda f: (f[0], order.index(f[1])))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +28,16 @@ def of_kind(spans: Column, kind: str) -> Column:
 def count_kind(spans: Column, kind: str) -> Column:
     """Number of spans of one kind."""
     return F.size(of_kind(spans, kind)).cast("long")
+
+
+class Covered:
+    """Answers whether a span overlaps any of the given (start, end) spans."""
+
+    def __init__(self, spans) -> None:
+        ordered = sorted(spans)
+        self.starts = [a for a, _ in ordered]
+        self.ends = list(accumulate((b for _, b in ordered), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start

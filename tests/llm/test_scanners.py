@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from hypothesis import given, settings
@@ -111,3 +112,13 @@ def test_random_span_equals_recounted_windows():
     entropy = lambda w: -sum(c / 20 * log2(c / 20) for c in Counter(w).values())
     good = [i for i in range(len(text) - 19) if entropy(text[i:i + 20]) >= 3.7]
     assert random_span(text, 3.7) == (good[0], good[-1] + 20)
+
+
+def test_very_long_monotonous_texts_take_seconds(make_documents):
+    """Separator lines and lists (made up) whose every character could begin a match."""
+    texts = ["=" * 1_000_000, "1- " * 333_333, "+49 30 1234567, " * 60_000, "a=" * 500_000]
+    begin = time.monotonic()
+    private = {r["doc_id"]: len(r["spans"]) for r in find_personal_data(make_documents(texts)).collect()}
+    secret = {r["doc_id"]: len(r["spans"]) for r in find_secrets(make_documents(texts)).collect()}
+    assert private == {0: 0, 1: 0, 2: 60_000, 3: 0} and set(secret.values()) == {0}
+    assert time.monotonic() - begin < 90
