@@ -4,7 +4,9 @@ Candidates are each account's ``n`` newest item lines, so every account has a
 bounded candidate list and a bounded table of subset sums (4,525 subsets of
 up to three of 30 items).  Charges then meet the subsets in an equi join on
 ``(account_id, amount = total)``: the search is a join, not a loop, and a large
-account costs no more than a small one beyond its charges.
+account costs no more than a small one beyond its charges.  A few numbers per
+account mark the remainders of its amounts, which keeps most other subsets out of
+the join.
 
 For sets larger than three the subset table would grow quickly (174,436 sets
 of up to five of 30 items), so the search splits each set into its first
@@ -16,12 +18,13 @@ no set is found twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
 RECENT_LIMIT = 30
+MARKS, REMAINDERS = 16, 1021  # a prime below 16 * 64
 CANDIDATE_COLUMNS = ["account_id", "position", "file_id", "line_no", "order_id", "order_date",
                      "title", "item_total"]
 
@@ -98,6 +101,28 @@ def _member_details(found: DataFrame, base: DataFrame, carry: tuple[str, ...]) -
     return joined.withColumns({x: pick(x) for x in carry}).drop("_cands")
 
 
+def _mark(amount: Column) -> tuple[Column, Column]:
+    """Which of ``MARKS`` numbers and which of its bits stand for an amount, by its remainder."""
+    remainder = F.pmod(amount, F.lit(REMAINDERS)).cast("int")
+    return F.floor(remainder / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), remainder % 64)
+
+
+def sets_of_charged_amounts(charges: DataFrame, candidates: DataFrame, max_size: int) -> DataFrame:
+    """Sets of an account's candidates whose total may be one of the amounts charged to it.
+
+    Sets of other accounts and nearly all totals that were not charged are
+    dropped where they arise; only the rest is shuffled to meet the charges.
+    Candidates are read once per size of set, so they had better be a stored table.
+    """
+    number, bit = _mark(F.col("amount"))
+    charged = cut_lineage(charges.groupBy("account_id").agg(
+        F.array(*[F.bit_or(F.when(number == i, bit).otherwise(0)) for i in range(MARKS)]).alias("_charged")))
+    own = candidates.select("account_id", "position", "item_total").join(charged, "account_id", "left_semi")
+    number, bit = _mark(F.col("total"))
+    return (subset_sums(own, max_size).join(charged, "account_id")
+            .where(F.get("_charged", number).bitwiseAND(bit) != 0).drop("_charged"))
+
+
 def match_combinations(charges: DataFrame, candidates: DataFrame, max_size: int = 3,
                        carry: tuple[str, ...] = (), how: str = "inner") -> DataFrame:
     """Every (charge, set of 1..max_size candidate positions) whose prices sum
@@ -115,7 +140,7 @@ def match_combinations(charges: DataFrame, candidates: DataFrame, max_size: int
     base = cut_lineage(candidates.join(wanted, "account_id", "left_semi")
                        .select("account_id", "position", "item_total", *carry))
     if max_size <= 3:
-        sets = subset_sums(base, max_size)
+        sets = sets_of_charged_amounts(c, base, max_size)
         s = sets.select(F.col("account_id").alias("_s_account"), F.col("total").alias("_s_total"),
                         "members", "set_size")
         cond = (c["account_id"] == s["_s_account"]) & (c["amount"] == s["_s_total"])

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.combinations import match_combinations, rank_sets, recent_items
+from ..operators.combinations import match_combinations, rank_sets, recent_items, sets_of_charged_amounts
 from ..operators.filters import DEFAULT_CARD, open_card_charges, unapproved
+from ..session import cut_lineage
 
 
 def explain_charges_by_combinations(items: DataFrame, ledger: DataFrame,
@@ -22,9 +23,9 @@ def explain_charges_by_combinations(items: DataFrame, ledger: DataFrame,
 
 def unexplained_charges(items: DataFrame, ledger: DataFrame, max_size: int = 3) -> DataFrame:
     """Unapproved charges no set of recent items adds up to."""
-    found = explain_charges_by_combinations(items, ledger, max_size).select("id")
-    return (ledger.where(unapproved()).join(found, "id", "left_anti")
-            .select("id", "account_id", "date", "amount"))
+    charges = ledger.where(unapproved()).select("id", "account_id", "date", "amount")
+    totals = sets_of_charged_amounts(charges, cut_lineage(recent_items(items)), max_size).select("account_id", F.col("total").alias("amount"))
+    return charges.join(totals.distinct(), ["account_id", "amount"], "left_anti").select(*charges.columns)
 
 
 def find_combinations_for_charge(items: DataFrame, account_id: int, charge: int,
@@ -69,12 +70,10 @@ def cascade_reconcile(items: DataFrame, orders: DataFrame, ledger: DataFrame,
     an order within ``days`` (``window``), an order of any date (``amount``),
     a set of recent items (``combination``), else ``none``.
 
-    Charges are read once and flow through two left joins on
-    ``(account_id, amount)``: to order rows, then to the subset-sum table.
-    Each is followed by an aggregation per charge keyed by a superset of the
-    join key, so the charges are shuffled once and never joined back.
+    Orders are counted per charge first.  Sets of items are only built for the
+    accounts and amounts where that finds nothing, and counted per total before
+    they meet the charges.
     """
-    from ..operators.combinations import subset_sums
     charges = open_card_charges(ledger).select("account_id", "id", "date", "amount")
     o = orders.select(F.col("account_id").alias("_o_account"),
                       F.col("total_charged").alias("_o_amount"), "order_id", "order_date")
@@ -85,14 +84,11 @@ def cascade_reconcile(items: DataFrame, orders: DataFrame, ledger: DataFrame,
     with_orders = per_order.groupBy("account_id", "amount", "id").agg(
         F.count_if(F.col("order_id").isNotNull() & F.col("_in_band")).alias("_window"),
         F.count("order_id").alias("_amount"))
-    sets = subset_sums(recent_items(items), max_size, materialize=True).select(
-        F.col("account_id").alias("_s_account"), F.col("total").alias("_s_total"),
-        F.lit(1).alias("_hit"))
-    cond = ((with_orders["account_id"] == sets["_s_account"])
-            & (with_orders["amount"] == sets["_s_total"]))
-    counted = with_orders.join(sets, cond, "left").groupBy(
-        "account_id", "amount", "id", "_window", "_amount").agg(
-        F.count("_hit").alias("_combination"))
+    with_orders = cut_lineage(with_orders)
+    left = with_orders.where("_window = 0 and _amount = 0")
+    sets = (sets_of_charged_amounts(left, cut_lineage(recent_items(items)), max_size)
+            .groupBy("account_id", F.col("total").alias("amount")).agg(F.count(F.lit(1)).alias("_combination")))
+    counted = with_orders.join(sets, ["account_id", "amount"], "left")
     w, a, c = F.col("_window"), F.col("_amount"), F.col("_combination")
     method = (F.when(w > 0, F.lit("window")).when(a > 0, F.lit("amount"))
               .when(c > 0, F.lit("combination")).otherwise(F.lit("none")))
