@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import parse_iso_date
-from .operators import checks, filters, matching, part_payments, past_items, recurring, splits, stats, summaries
+from .operators import checks, filters, matching, part_payments, past_items, recurring, splits, statements, stats, summaries
 from .plans import annotate, landed, suggest
 from .plans.inputs import load_typed, typed_inputs
 from .session import scratch_path
@@ -400,6 +400,18 @@ def _card_charges(spark: SparkSession, folder: str, ledger: DataFrame) -> DataFr
     return ledger.unionByName(register, allowMissingColumns=True).where(filters.shop_card())
 
 
+def double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Card charges for an order that another charge has already paid, to ask the money back."""
+    t = load_typed(spark, folder)
+    return statements.double_charges(_card_charges(spark, folder, t.ledger), t.orders)
+
+
+def monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and month: ordered, charged, and what explains the difference."""
+    t = load_typed(spark, folder)
+    return statements.monthly_statement(t.ledger.where(filters.shop_card()), t.orders)
+
+
 # --- checks and statistics ---------------------------------------------------
 
 def split_sum_check(spark: SparkSession, folder: str) -> DataFrame:
