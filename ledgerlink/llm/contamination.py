@@ -12,6 +12,10 @@ shared span of a window's length shares a fingerprint: nothing is missed.
 3. Spark joins the remaining fingerprints with the benchmark's, comparing the
    words of the whole window through a 128-bit digest, and overlapping windows
    extend each other to longer hits.
+4. A passage that many items share is one row there, with a key for its list of
+   items.  The lists are put together once for each distinct choice of keys, not
+   for every document, so a passage that many documents and items have in common
+   gives no pairs of the two.
 
 Null and empty texts have no words and no hits.  Rows repeating an id are
 reported as one document.  Items without an id mark words but are not listed.
@@ -23,7 +27,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -108,37 +112,66 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def benchmark_hits(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
-                   text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                   window: int = 13, gram: int = 5) -> DataFrame:
-    """One row per document, window in it and item that has this window:
-    (doc_id, n_words, start, length, item_id).  Documents without a hit have
-    one row whose ``start`` is null.
+def shared_windows(windows: DataFrame) -> DataFrame:
+    """One row per distinct window: (words, found, items, listing), ``found`` being its
+    length and ``listing`` a key that windows of the same items share."""
+    items = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
+    return (windows.groupBy("words").agg(F.first("length").alias("found"), items.alias("items"))
+            .withColumn("listing", F.md5(F.to_json("items").cast("binary"))))
+
+
+def benchmark_hits(documents: DataFrame, windows: DataFrame, shared: DataFrame, doc_id: str = "doc_id",
+                   text: str = "text", gram: int = 5) -> DataFrame:
+    """One row per document and benchmark window in it: (doc_id, n_words, start, length, listing).
+
+    Documents without a hit have one row whose ``start`` is null.
     """
-    spark = documents.sparkSession
-    windows = cut_lineage(benchmark_windows(benchmark, item_id, item_text, window, gram))
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
-    known = spark.sparkContext.broadcast(_filter(windows))
+    known = documents.sparkSession.sparkContext.broadcast(_filter(windows))
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
     found = texts.mapInArrow(_scan(lengths, gram, known),
                              _WINDOWS.format(id=texts.schema["id"].dataType.simpleString()))
-    items = windows.select("words", F.col("length").alias("found"), "item_id")
-    return (found.join(items, "words", "left")
+    return (found.join(shared.select("words", "found", "listing"), "words", "left")
             .where("found is not null or start is null")
-            .select(F.col("id").alias("doc_id"), "n_words", "start", "length", "item_id"))
-
-
-def contamination(documents: DataFrame, benchmark: DataFrame, share: float = 0.05,
-                  **columns) -> DataFrame:
+            .select(F.col("id").alias("doc_id"), "n_words", "start", "length", "listing"))
+
+
+def _with_items(found: DataFrame, shared: DataFrame, about: dict[str, Column]) -> DataFrame:
+    """Replace ``listings`` by the columns ``about`` the items they stand for."""
+    lists = shared.select("listing", "items").dropDuplicates(["listing"])
+    items = F.array_sort(F.collect_set("item"))
+    known = (found.where(F.size("listings") > 0).select("listings").distinct()
+             .select("listings", F.explode("listings").alias("listing")).join(lists, "listing")
+             .select("listings", F.explode_outer("items").alias("item"))
+             .groupBy("listings").agg(items.alias("items")).select("listings", *[c.alias(n) for n, c in about.items()]))
+    none = F.array().cast("array<string>")
+    clean = (found.where(F.size("listings") == 0).withColumn("items", none)
+             .select("*", *[c.alias(n) for n, c in about.items() if n != "items"]))
+    return (found.where(F.size("listings") > 0).join(known, "listings")
+            .unionByName(clean if "items" in about else clean.drop("items")).drop("listings"))
+
+
+def contamination(documents: DataFrame, benchmark: DataFrame, share: float = 0.05, doc_id: str = "doc_id",
+                  text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 13,
+                  gram: int = 5, about: dict[str, Column] | None = None) -> DataFrame:
     """Per document its words, the words inside benchmark windows, the items
-    they come from, and whether they make up ``share`` of the text or more."""
-    hits = benchmark_hits(documents, benchmark, **columns)
+    they come from, and whether they make up ``share`` of the text or more.
+
+    ``about`` names other columns to return instead of ``items``, as expressions of
+    it; they are worked out once for all documents with the same items.  If it is
+    empty, no items are looked up.
+    """
+    about = {"items": F.col("items")} if about is None else about
+    windows = cut_lineage(benchmark_windows(benchmark, item_id, item_text, window, gram))
+    shared = cut_lineage(shared_windows(windows))
+    hits = benchmark_hits(documents, windows, shared, doc_id, text, gram)
     before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     covered = F.greatest(F.lit(0), end - F.greatest("start", F.max(end).over(before)))
-    items = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
-    return (hits.withColumn("fresh", F.coalesce(covered, F.lit(0)).cast("long"))
-            .groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), F.sum("fresh").alias("n_hit"), items.alias("items"))
-            .withColumn("contaminated", (F.col("n_hit") > 0)
-                        & (F.col("n_hit") >= F.col("n_words") * F.lit(share).cast("decimal(10,6)"))))
+    found = (hits.withColumn("fresh", F.coalesce(covered, F.lit(0)).cast("long"))
+             .groupBy("doc_id")
+             .agg(F.max("n_words").alias("n_words"), F.sum("fresh").alias("n_hit"),
+                  F.array_sort(F.collect_set("listing")).alias("listings"))
+             .withColumn("contaminated", (F.col("n_hit") > 0)
+                         & (F.col("n_hit") >= F.col("n_words") * F.lit(share).cast("decimal(10,6)"))))
+    return _with_items(cut_lineage(found), shared, about) if about else found.drop("listings")

@@ -28,9 +28,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the words and items of the benchmark found in it, and
     whether a twentieth of its words or more come from the benchmark."""
-    found = contamination.contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+    about = {"n_items": F.size("items").cast("long"),
+             "items_sha256": F.sha2(F.array_join("items", ",").cast("binary"), 256)}
+    found = contamination.contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"),
+                                        about=about)
+    return found.select("doc_id", "n_words", "n_hit", *about, "contaminated")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

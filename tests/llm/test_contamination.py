@@ -1,7 +1,9 @@
 import random
 import re
 
-from ledgerlink.llm.contamination import contamination
+from pyspark.sql import functions as F
+
+from ledgerlink.llm.contamination import benchmark_hits, benchmark_windows, contamination, shared_windows
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -51,3 +53,14 @@ def test_empty_tables(spark, make_documents):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert found(make_documents(["a b c", None]), empty) == {0: (3, 0, [], False), 1: (0, 0, [], False)}
     assert found(make_documents(["a"]).limit(0), empty) == {}
+
+
+def test_passage_shared_by_many_documents_and_items(spark, make_documents):
+    passage = " ".join(f"w{k}" for k in range(20))
+    n = 1000
+    benchmark = spark.range(n).selectExpr("id as item_id", f"concat('{passage} ', id) as text")
+    documents = spark.range(n).selectExpr("id as doc_id", f"concat(id, ' {passage}') as text")
+    windows = benchmark_windows(benchmark)
+    assert benchmark_hits(documents, windows, shared_windows(windows)).count() == 9 * n  # 8 windows and the text itself
+    result = contamination(documents, benchmark, about={"n_items": F.size("items")})
+    assert result.groupBy("n_words", "n_hit", "n_items").count().collect() == [(21, 20, n, n)]
