@@ -149,10 +149,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, doc_id: str = "do
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """The documents, with all their columns, that score below ``threshold``."""
-    shared, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def keep(batches):
-        for batch in batches:
-            yield batch.filter(pa.array([shared.value.score(t.as_py() or "") < threshold for t in batch.column(at)], pa.bool_()))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(t.as_py() or "") for t in texts], pa.float64())
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(score(F.col(text).cast("string")) < threshold)
