@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import parse_iso_date
-from .operators import checks, filters, matching, part_payments, past_items, recurring, splits, statements, stats, summaries
+from .operators import checks, filters, itemized_parts, matching, part_payments, past_items, recurring, splits, statements, stats, summaries
 from .plans import annotate, landed, suggest
 from .plans.inputs import load_typed, typed_inputs
 from .session import scratch_path
@@ -231,6 +231,13 @@ def orders_paid_in_parts(spark: SparkSession, folder: str) -> DataFrame:
     return part_payments.orders_paid_in_parts(t.orders, t.ledger.where(filters.shop_card()))
 
 
+def itemize_charges_in_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each order that several charges paid, divided among those charges."""
+    t = load_typed(spark, folder)
+    payments = part_payments.orders_paid_in_parts(t.orders, t.ledger.where(filters.shop_card()))
+    return itemized_parts.itemize_charges_in_parts(payments, splits.order_splits(t.items, t.orders))
+
+
 def one_to_one_charge_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Charges assigned to order rows one to one, nearest date first."""
     t = load_typed(spark, folder)
