@@ -94,6 +94,17 @@ def test_one_to_one_equals_sequential_greedy(spark):
     assert len({g[0] for g in got}) == len(got) and len({g[1:] for g in got}) == len(got)
 
 
+def test_one_to_one_of_a_very_frequent_amount(spark):
+    # one price charged 5,000 times on two days: 25 million pairs, all but equally near
+    day = F.date_add(F.lit(dt.date(2024, 3, 1)), (F.col("id") % 2).cast("int"))
+    rows = spark.range(5000)
+    c = rows.select(F.format_string("t%05d", "id").alias("id"), F.lit(1).alias("account_id"), day.alias("date"), F.lit(-100).alias("amount"))
+    o = rows.select(F.lit(1).alias("account_id"), F.lit(1).alias("file_id"), F.col("id").alias("line_no"), F.lit("o").alias("order_id"),
+                    day.alias("order_date"), F.lit(-100).alias("total_charged"))
+    got = one_to_one_assignment(c, o, 5).collect()
+    assert len(got) == 5000 and all(r["id"] == f"t{r['line_no']:05d}" and r["lag_days"] == 0 for r in got)
+
+
 def test_positions_within_groups_match_row_number(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice([1, 1, 1, 2, 3]), f"id{i:05d}") for i in range(3000)]
