@@ -1,9 +1,13 @@
 """Which charges together paid one order?
 
+Orders that a single charge paid leave first, by an equi join on the amount.  The
+others are gathered with the charges near them by account and stretch of days, and
+each is searched there, so that no partial payment is ever written down.
+
 The parts of a payment are looked for from the largest down.  The first is at
 least an even share of the total and every next one at least an even share of
-what is left, so few charges qualify; the last is an equi join on the amount
-that is still missing.  An order leaves the search once a payment is found.
+what is left; the last two are found together, by looking up what each charge
+leaves to pay.
 
 Of charges with one account, date and amount only as many as a payment can hold
 are kept, those with the smallest ids: others could not be part of a better
@@ -12,6 +16,7 @@ payment.  So an amount that is charged very often does not multiply the work.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +27,65 @@ from .splits import order_totals
 ORDER = ["account_id", "order_id"]
 
 
+class Parts:
+    """Charges near one day, to find those that together paid a total.
+
+    ``spent`` and ``apart`` are what each charge paid and its days from that
+    day; charges are told apart by ``names``, numbers in the order of their ids.
+    """
+
+    def __init__(self, spent: np.ndarray, apart: np.ndarray, names: np.ndarray, max_size: int) -> None:
+        order = np.lexsort((names, apart, -spent))
+        first = np.flatnonzero(np.diff(-spent[order], prepend=1))
+        copy = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
+        order = order[copy < max_size]  # of equal amounts the nearest, then the first ids
+        self.spent, self.apart, self.names = spent[order], apart[order], names[order]
+        self.first = np.flatnonzero(np.diff(-self.spent, prepend=1))
+
+    def _next(self, rest: int, size: int, last: int) -> np.ndarray:
+        """Places after ``last`` of the charges that can be the largest of the ``size`` that pay ``rest``."""
+        amounts = -self.spent[self.first]
+        low, high = np.searchsorted(amounts, (-rest, -rest // size), "right")
+        places = self.first[max(low, np.searchsorted(self.first, last, "right")):high]
+        again = last + 1  # the next charge of the same amount
+        if 0 <= last and again < len(self.spent) and self.spent[again] == self.spent[last] and rest > self.spent[again] >= rest / size:
+            places = np.append(again, places)
+        return places
+
+    def best(self, rest: int, size: int, last: int = -1, chosen: tuple[int, ...] = ()) -> tuple[int, list[int]] | None:
+        """The days apart and the names of the best ``size`` charges that pay ``rest``, with those ``chosen``."""
+        places = self._next(rest, size, last)
+        if size > 2:
+            found = [self.best(rest - int(self.spent[p]), size - 1, int(p), (*chosen, int(p))) for p in places]
+            return min((f for f in found if f), default=None)
+        left = rest - self.spent[places]
+        at = np.where(left == self.spent[places], places + 1, np.searchsorted(-self.spent, -left))
+        paid = at < len(self.spent)
+        paid[paid] = self.spent[at[paid]] == left[paid]
+        places, at = places[paid], at[paid]
+        if not len(places):
+            return None
+        apart = self.apart[places] + self.apart[at]
+        near = apart == apart.min()
+        names = np.column_stack([self.names[places[near]], self.names[at[near]], *[np.full(near.sum(), self.names[c]) for c in chosen]])
+        return int(apart.min() + self.apart[list(chosen)].sum()), min(np.sort(names, axis=1).tolist())
+
+
+def find_payments(days: list[int], spent: list[int], order_days: list[int], totals: list[int], reach: int, max_size: int) -> list[list[int]]:
+    """For each order the places of the 2 to ``max_size`` charges that paid it together; none if there are none."""
+    days, spent, names = np.array(days), np.array(spent), np.arange(len(days))
+    found, near = [[] for _ in totals], {}
+    for order, (day, total) in enumerate(zip(order_days, totals)):
+        if day not in near:
+            own = np.abs(days - day) <= reach
+            near = {day: Parts(spent[own], np.abs(days[own] - day), names[own], max_size)}
+        for size in range(2, max_size + 1):
+            if best := near[day].best(total, size):
+                found[order] = best[1]
+                break
+    return found
+
+
 def orders_paid_in_parts(orders: DataFrame, charges: DataFrame, days: int = 5, max_size: int = 3) -> DataFrame:
     """Orders that 2 to ``max_size`` charges paid together but no single one, with the best payment of each.
 
@@ -31,41 +95,29 @@ def orders_paid_in_parts(orders: DataFrame, charges: DataFrame, days: int = 5, m
     serve several orders.
     """
     same = Window.partitionBy("account_id", "date", "amount").orderBy("id")
-    parts = cut_lineage(
-        charges.where(F.col("amount") < 0).select("account_id", "id", "date", "amount")
-        .withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= max_size)
-        .select(F.col("account_id").alias("_account"), day_bucket("date", days).alias("_bucket"), (-F.col("amount")).alias("_spent"),
-                F.struct("id", "date", "amount").alias("_part")))
+    parts = (charges.where((F.col("amount") < 0) & F.col("date").isNotNull()).select("account_id", "id", "date", "amount")
+             .withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= max_size)
+             .select("account_id", near_day_buckets("date", days).alias("_bucket"), F.struct("id", "date", "amount").alias("_part")))
     first_dates = orders.groupBy(*ORDER).agg(F.min("order_date").alias("order_date"))
-    billed = order_totals(orders).where(F.col("total_charged") < 0).select(*ORDER, "total_charged").join(first_dates, ORDER)
-
-    def near(partial: DataFrame):
-        """Partial payments by the buckets to look in, and what makes a charge their next part."""
-        smaller = (F.col("_spent") < F.col("_last")) | ((F.col("_spent") == F.col("_last")) & (F.col("_part.id") > F.col("_last_id")))
-        return (partial.withColumn("_near", near_day_buckets("order_date", days)),
-                (F.col("account_id") == F.col("_account")) & (F.col("_near") == F.col("_bucket"))
-                & within_days(days, F.col("_part.date"), F.col("order_date")) & smaller)
-
-    start = billed.select("*", (-F.col("total_charged")).alias("_rest"), (-F.col("total_charged") + 1).alias("_last"),
-                          F.lit("").alias("_last_id"), F.array().cast(f"array<{parts.schema['_part'].dataType.simpleString()}>").alias("_parts"))
-    rows, following = near(start)
-    at_once = rows.join(parts, following & (F.col("_rest") == F.col("_spent")), "left_semi").select(*ORDER)
-    partial = cut_lineage(start.join(at_once, ORDER, "left_anti"))
-    found = None
-    for size in range(2, max_size + 1):
-        rows, following = near(partial)
-        share = (F.col("_spent") < F.col("_rest")) & (F.col("_spent") * (max_size - size + 2) >= F.col("_rest"))
-        partial = cut_lineage(rows.join(parts, following & share).select(
-            *ORDER, "order_date", "total_charged", (F.col("_rest") - F.col("_spent")).alias("_rest"), F.col("_spent").alias("_last"),
-            F.col("_part.id").alias("_last_id"), F.concat("_parts", F.array("_part")).alias("_parts")))
-        rows, following = near(partial)
-        payment = F.array_sort(F.concat("_parts", F.array("_part")))
-        apart = F.aggregate(payment, F.lit(0), lambda total, p: total + F.abs(F.datediff(p["date"], F.col("order_date"))))
-        complete = cut_lineage(
-            rows.join(parts, following & (F.col("_rest") == F.col("_spent")))
-            .groupBy(*ORDER, "order_date", "total_charged")
-            .agg(F.min(F.struct(apart.alias("apart"), payment.id.alias("ids"), payment.alias("parts"))).alias("best")))
-        found = complete if found is None else found.unionByName(complete)
-        partial = partial.join(complete.select(*ORDER), ORDER, "left_anti")
-    return found.select(*ORDER, "order_date", "total_charged", "best.ids", F.col("best.parts.date").alias("dates"),
-                        F.col("best.parts.amount").alias("amounts"))
+    billed = (order_totals(orders).where(F.col("total_charged") < 0).select(*ORDER, "total_charged").join(first_dates, ORDER)
+              .withColumn("_bucket", day_bucket("order_date", days)))
+    single = parts.select(F.col("account_id").alias("_account"), F.col("_bucket").alias("_near"), "_part")
+    left = cut_lineage(billed.join(
+        single, (F.col("account_id") == F.col("_account")) & (F.col("_bucket") == F.col("_near"))
+        & (F.col("total_charged") == F.col("_part.amount")) & within_days(days, F.col("_part.date"), F.col("order_date")), "left_anti"))
+
+    stretch = ["account_id", "_bucket"]
+    open_orders = left.groupBy(*stretch).agg(F.array_sort(F.collect_set(F.struct("order_date", "total_charged"))).alias("_orders"))
+    near = parts.groupBy(*stretch).agg(F.array_sort(F.collect_list("_part")).alias("_parts")).where(F.size("_parts") > 1)
+    find = F.udf(lambda *columns: find_payments(*columns, days, max_size), "array<array<int>>")
+    in_days = lambda dates: F.transform(dates, lambda d: F.unix_date(d))
+    spent = lambda amounts: F.transform(amounts, lambda a: -a)
+    searched = open_orders.join(near, stretch).withColumn("_found", find(
+        in_days("_parts.date"), spent("_parts.amount"), in_days("_orders.order_date"), spent("_orders.total_charged")))
+    payments = F.filter(F.transform("_orders", lambda order, at: F.struct(
+        order["order_date"].alias("order_date"), order["total_charged"].alias("total_charged"),
+        F.transform(F.get("_found", at), lambda part: F.get("_parts", part)).alias("best"))), lambda p: F.size(p["best"]) > 0)
+    found = searched.select("account_id", F.inline(payments))
+    return left.join(found, ["account_id", "order_date", "total_charged"]).select(
+        *ORDER, "order_date", "total_charged", F.col("best.id").alias("ids"), F.col("best.date").alias("dates"),
+        F.col("best.amount").alias("amounts"))

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerlink.operators import part_payments
 from ledgerlink.operators.part_payments import orders_paid_in_parts
 from ledgerlink.operators.past_items import explain_past_charges
 from ledgerlink.operators.recurring import monthly_runs
@@ -79,6 +80,21 @@ def test_payments_equal_brute_force(spark):
     assert len({len(e[4]) for e in expected}) == 3 and sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_partial_payments_are_not_written(spark, monkeypatch):
+    # 300 orders and 600 charges of one day, all of different amounts
+    written = []
+    monkeypatch.setattr(part_payments, "cut_lineage", lambda rows: written.append(rows.count()) or rows)
+    orders = [(1, f"o{i}", DAY, -80_001 - 2 * i, 0, 0) for i in range(300)]
+    charges = [(1, f"c{i:03}", DAY, -40_000 - 7 * i) for i in range(600)]
+    found = orders_paid_in_parts(spark.createDataFrame(
+        orders, "account_id long, order_id string, order_date date, total_charged long, total_promotions long, shipping_charge long"),
+        spark.createDataFrame(charges, CHARGES)).collect()
+    amounts = {-c[3] for c in charges}
+    payable = {o[1] for o in orders if any(-o[3] - a in amounts and -o[3] != 2 * a for a in amounts)}
+    assert payable and {r["order_id"] for r in found if len(r["ids"]) == 2} == payable
+    assert max(written) <= len(orders)
+
+
 def test_itemized_updates_are_sent_once(spark, data_root, tmp_path):
     t = load_typed(spark, str(data_root / "sf0.001"))
     itemized = itemize_charges(t.items, t.orders, t.ledger)
