@@ -7,6 +7,8 @@ the lines of each other order are then divided on their own.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ from ..sources.sinks import update_payloads, write_payloads
 from .filters import uncategorized_non_transfers
 from .splits import ORDER
 
+WIDEST = 1 << 23  # sums kept per line; wider orders are searched by their bounds alone
+
 
 def divide_lines(lines: list[int], totals: list[int]) -> list[int] | None:
     """For each line the total it counts towards, so that all are met exactly; None if there is no way.
 
     Of several ways it is the one that gives the first line to the earliest
     total, then the second line, and so on.  What is left to meet after some lines
-    is tried once, however many ways lead there.
+    is tried once, however many ways lead there, and only if the lines that
+    follow can add up to each part of it.
     """
     if sum(lines) != sum(totals) or (not lines and any(totals)):
         return None
@@ -29,13 +34,22 @@ def divide_lines(lines: list[int], totals: list[int]) -> list[int] | None:
     for amount in reversed(lines):
         low.append(low[-1] + min(amount, 0))
         high.append(high[-1] + max(amount, 0))
-    low, high = low[::-1], high[::-1]
+    unit = gcd(*lines, *totals) or 1
+    sums = [1]  # of the lines from each place on, all that they can add up to: bit k stands for low + k units
+    if (high[-1] - low[-1]) // unit < WIDEST:
+        for amount in reversed(lines):
+            sums.append(sums[-1] | sums[-1] << abs(amount) // unit)
+    low, high, sums = low[::-1], high[::-1], sums[::-1]
+
+    def reached(at: int, rest: int) -> bool:
+        return low[at] <= rest <= high[at] and (len(sums) <= at or bool(sums[at] >> (rest - low[at]) // unit & 1))
+
     left, chosen, dead, total = list(totals), [], set(), 0
     while len(chosen) < len(lines):
         at = len(chosen)
         while total < len(left):
             left[total] -= lines[at]
-            if (at + 1, *left) not in dead and all(low[at + 1] <= rest <= high[at + 1] for rest in left):
+            if (at + 1, *left) not in dead and all(reached(at + 1, rest) for rest in left):
                 break
             left[total] += lines[at]
             total += 1

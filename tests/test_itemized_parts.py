@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 from datetime import date
 from itertools import product
 
@@ -11,6 +12,8 @@ from ledgerlink import jobs
 from ledgerlink.operators.itemized_parts import divide_lines, itemize_charges_in_parts, publish_parts
 
 DAY = date(2025, 3, 1)
+# prices made up so that no division meets all three charges
+NO_WAY = [-10 * (997 + 613 * k * k % 7919) for k in range(13)]
 PAYMENT = "account_id long, order_id string, order_date date, total_charged long, ids array<string>, dates array<date>, amounts array<long>"
 SPLIT = "account_id long, order_id string, item_total long, subtransactions array<struct<amount:bigint,memo:string>>"
 
@@ -39,6 +42,14 @@ def test_long_orders_are_divided_quickly():
     assert sum(a for a, o in zip(lines, owner) if o == 0) == sum(lines[:100])
 
 
+def test_orders_that_cant_be_divided_take_little_memory():
+    third = sum(NO_WAY) // 30 * 10
+    tracemalloc.start()
+    assert divide_lines(NO_WAY, [third, third + 70, sum(NO_WAY) - 2 * third - 70]) is None
+    assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    tracemalloc.stop()
+
+
 def rows(spark):
     payments = [(1, "two", DAY, -600, ["a", "b"], [DAY, DAY], [-500, -100]), (1, "no way", DAY, -600, ["c", "d"], [DAY, DAY], [-350, -250]),
                 (1, "unknown", DAY, -600, ["e", "f"], [DAY, DAY], [-500, -100]), (1, "again", DAY, -200, ["b", "g"], [DAY, DAY], [-100, -100])]
