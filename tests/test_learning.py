@@ -1,10 +1,13 @@
 """Held-out checks of the learned jobs."""
 
+from datetime import date
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from ledgerlink.operators.learning import learn_match_likelihood, match_examples, match_model, pair_features
+from ledgerlink.operators.learning import learn_match_likelihood, match_examples, match_model, pair_features, single_order_charges
 from ledgerlink.plans.inputs import load_typed
+from ledgerlink.plans.suggest import count_orders
 
 
 def test_true_pairs_score_above_false_ones(spark, data_root):
@@ -20,3 +23,28 @@ def test_true_pairs_score_above_false_ones(spark, data_root):
     result = learn_match_likelihood(t.items, t.orders, t.ledger).agg(
         F.count_distinct("score"), F.min("score"), F.max("score")).first()
     assert result[0] > 100 and 0 <= result[1] < 0.2 and 0.8 < result[2] <= 1
+
+
+def frequent_amount(spark, n=30_000):
+    """Charges and orders of one amount: nearly a billion pairs."""
+    day = F.date_add(F.lit(date(2025, 3, 1)), (F.col("id") % 200).cast("int"))
+    charges = spark.range(n).select(F.lit(1).alias("account_id"), F.format_string("c%d", "id").alias("id"), day.alias("date"), F.lit(-5990).alias("amount"),
+                                    F.lit("AMZ Card").alias("account_name"), F.lit(True).alias("approved"), F.lit("Books").alias("category_name"))
+    orders = spark.range(n).select(F.lit(1).alias("account_id"), F.format_string("o%d", "id").alias("order_id"), day.alias("order_date"),
+                                   F.lit(-5990).alias("total_charged"))
+    return charges, orders
+
+
+def test_orders_are_counted_before_they_meet_charges(spark):
+    charges, orders = frequent_amount(spark)
+    counted = count_orders(charges.select("account_id", "id", "date", "amount"), orders, 5)
+    middle = counted.where("date = '2025-05-01'").select("_window", "_amount").distinct().collect()
+    assert counted.count() == 30_000 and [tuple(r) for r in middle] == [(11 * 150, 30_000)]
+
+
+def test_only_amounts_of_one_order_train(spark):
+    charges, orders = frequent_amount(spark)
+    single = orders.limit(1).select("account_id", F.lit("own").alias("order_id"), "order_date", F.lit(-70).alias("total_charged"))
+    paid = charges.limit(2).withColumn("amount", F.lit(-70))
+    found = single_order_charges(charges.unionByName(paid), orders.unionByName(single).unionByName(single))
+    assert [r["order_id"] for r in found.collect()] == ["own", "own"]
