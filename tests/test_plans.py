@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink import jobs
-from ledgerlink.plans.annotate import annotate_and_flag, annotate_in_window
+from ledgerlink.plans.annotate import ambiguous_charge_matches, annotate_and_flag, annotate_in_window
 
 JOBS = ["annotate_and_flag_charges", "annotate_matched_charges", "annotate_charges_in_window",
         "itemize_charges", "suggest_item_combinations", "review_order_memos",
@@ -67,3 +67,18 @@ def test_a_dominant_account_and_amount_are_split(spark, annotate):
     assert len(rows) == 54000 * 2 + 4800
     if annotate is annotate_and_flag:
         assert {r.candidate_count for r in rows if r.amount == -500} == {2}
+
+
+def same_price(spark, n):
+    """Items, orders and open charges of one price in one account."""
+    day, rows = F.lit(date(2025, 3, 1)), spark.range(n).withColumn("account_id", F.lit(1))
+    order = rows.select("account_id", F.format_string("o%05d", "id").alias("order_id"), day.alias("order_date"))
+    items = order.select("*", F.lit(1).alias("line_no"), F.lit("pen").alias("title"), F.lit(-5990).alias("item_total"), F.lit("$5.99").alias("item_total_text"))
+    ledger = rows.select("account_id", F.format_string("c%05d", "id").alias("id"), day.alias("date"), F.lit(-5990).alias("amount"),
+                         F.lit("AMZ Card").alias("account_name"), F.lit(False).alias("approved"))
+    return items, order.withColumn("total_charged", F.lit(-5990)), ledger
+
+
+def test_ambiguous_charges_list_the_orders_of_their_price(spark):
+    found = ambiguous_charge_matches(*same_price(spark, 200)).collect()
+    assert len(found) == 200 and all(r["order_ids"] == [f"o{i:05d}" for i in range(200)] and r["candidate_count"] == 200 for r in found)
