@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlink import jobs
-from ledgerlink.plans.annotate import ambiguous_charge_matches, annotate_and_flag, annotate_in_window
+from ledgerlink.plans.annotate import ambiguous_charge_matches, annotate_and_flag, annotate_in_window, annotate_once
 
 JOBS = ["annotate_and_flag_charges", "annotate_matched_charges", "annotate_charges_in_window",
         "itemize_charges", "suggest_item_combinations", "review_order_memos",
@@ -79,6 +79,12 @@ def same_price(spark, n):
     return items, order.withColumn("total_charged", F.lit(-5990)), ledger
 
 
+def test_charges_of_a_frequent_price_keep_one_row(spark):
+    once = annotate_once(*same_price(spark, 30_000))  # 900 million pairs
+    assert [tuple(r) for r in once.groupBy("order_id", "memo", "flag_color", "candidate_count").count().collect()] == [(None, None, None, 30_000, 30_000)]
+    assert annotate_once(*same_price(spark, 1)).collect() == annotate_and_flag(*same_price(spark, 1)).collect()
+
+
 def test_ambiguous_charges_list_the_orders_of_their_price(spark):
     found = ambiguous_charge_matches(*same_price(spark, 200)).collect()
     assert len(found) == 200 and all(r["order_ids"] == [f"o{i:05d}" for i in range(200)] and r["candidate_count"] == 200 for r in found)
