@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
+from ledgerlink.operators import matching
 from ledgerlink.operators.checks import missing_export_periods
-from ledgerlink.operators.matching import match_in_window, near_amount_matches, orders_without_charge
+from ledgerlink.operators.matching import match_by_amount, match_in_window, near_amount_matches, orders_without_charge
 
 START = date(2025, 3, 1)
 LEDGER = "id string, account_id long, date date, amount long"
@@ -45,3 +48,24 @@ def test_gaps_between_exports(spark):
              for r in missing_export_periods(charges, files).collect()}
     assert found == {("items", date(2025, 3, 11), date(2025, 3, 19), 3), ("items", date(2025, 3, 31), None, 1),
                      ("orders", None, None, 7)}
+
+
+def test_many_tasks_share_the_pairs_of_a_frequent_amount(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PART_CHARGES", 10, raising=False)
+    charges = spark.createDataFrame([(f"t{i}", 1, START, -500) for i in range(100)]
+                                    + [("none", 1, START, -7), ("null", 1, START, None), (None, 2, START, -500)], LEDGER)
+    orders = spark.createDataFrame([(1, 1, i, f"o{i}", START, -500) for i in range(20)]
+                                   + [(2, 1, 20, "other", START, -500), (1, 1, 21, "null", START, None)], ORDERS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = match_by_amount(charges, orders, "left").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    pairs = [(r.id, r.line_no) for r in rows]
+    expected = {(f"t{i}", j) for i in range(100) for j in range(20)} | {("none", None), ("null", None), (None, 20)}
+    assert len(pairs) == len(expected) and set(pairs) == expected
+    assert len({r.task for r in rows if r.account_id == 1 and r.amount == -500}) > 2
