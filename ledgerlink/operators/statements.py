@@ -9,6 +9,13 @@ from ..session import cut_lineage
 from .matching import match_in_window, one_to_one_assignment
 
 
+def first_of_each_day(orders: DataFrame) -> DataFrame:
+    """The first order row of each account, amount and day; these suffice to find the one nearest to a charge."""
+    first = F.min(F.struct("file_id", "line_no", "order_id")).alias("row")
+    return orders.groupBy("account_id", "total_charged", "order_date").agg(first).select(
+        "account_id", "total_charged", "order_date", "row.*")
+
+
 def double_charges(charges: DataFrame, orders: DataFrame, days: int = 5) -> DataFrame:
     """Charges for an order row that another charge has already paid.
 
@@ -19,7 +26,7 @@ def double_charges(charges: DataFrame, orders: DataFrame, days: int = 5) -> Data
     spent = charges.where(F.col("amount") < 0).select("account_id", "id", "date", "amount")
     assigned = cut_lineage(one_to_one_assignment(spent, orders, days))
     row = F.struct(F.abs(F.datediff("date", "order_date")).alias("apart"), "file_id", "line_no", "order_id", "order_date")
-    left = (match_in_window(spent.join(assigned, "id", "left_anti"), orders, days, "inner")
+    left = (match_in_window(spent.join(assigned, "id", "left_anti"), first_of_each_day(orders), days, "inner")
             .groupBy("account_id", "id", "date", "amount").agg(F.min(row).alias("row"))
             .select("account_id", "id", "date", "amount", "row.file_id", "row.line_no", "row.order_id", "row.order_date"))
     paid = assigned.select("file_id", "line_no", F.col("id").alias("paid_id"), "lag_days")
