@@ -16,9 +16,10 @@ Two documents are duplicates if the weighted Jaccard similarity of their sets is
    links that join groups up, so their number grows with the members.
 5. Linked documents form a group, named by its smallest id.
 
-Inverse document frequency takes a shingle found in up to ``common`` of all
-documents as rare.  Lower values would make the text that a large group of near
-copies shares weigh little and each copy's edits much, and so break it up.
+Document frequencies are counted for all shingles, hashed to a fixed number of
+features.  Copies of a text count as one document there: otherwise the text that
+a large group of near copies shares would weigh little and each copy's edits
+much, which would break the group up.
 
 Texts of fewer than five words are one shingle.  Null counts as empty, and texts
 without any words are duplicates only if they are equal.  Rows repeating an id
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .words import Words, blocks, mix, seeds
+from .words import Words, mix, seeds, text_blocks
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
@@ -45,6 +46,11 @@ _HELD = 1 << 21
 _HEADS = 4
 _BLOCK_TEXTS, _BLOCK_BYTES = 512, 4 << 20
 _COLUMNS = 2048
+FEATURE_BITS = 20
+_LEAST = 4
+_KNOWN_GROUPS = 1 << 17
+_ONE = 1 << 16
+_PART = 4096
 
 
 def _quantiles(n: int = 1 << 16) -> np.ndarray:
@@ -78,11 +84,22 @@ class WeightedShingles:
         keys, times = np.unique(keys, return_counts=True)
         self.hashes, self.times = keys & _KEEP, times
         self.bounds = np.searchsorted(keys >> np.uint64(48), np.arange(len(texts) + 1).astype(np.uint64))
-        common, weights, rare = idf
+        known, weights, rare = idf
         self.weights = times * rare
-        if len(common):
-            at = np.minimum(np.searchsorted(common, self.hashes), len(common) - 1)
-            self.weights = np.where(common[at] == self.hashes, times * weights[at], self.weights)
+        if len(known):
+            features = self.features().astype(known.dtype)
+            at = np.minimum(np.searchsorted(known, features), len(known) - 1)
+            self.weights = np.where(known[at] == features, times * weights[at], self.weights)
+
+    def features(self) -> np.ndarray:
+        """The feature that counts the documents of each shingle."""
+        return self.hashes >> np.uint64(48 - FEATURE_BITS)
+
+    def least(self) -> np.ndarray:
+        """``_LEAST`` min-hashes of each text that has shingles; copies share most of theirs."""
+        starts = self.bounds[:-1][np.diff(self.bounds) > 0]
+        return np.stack([np.minimum.reduceat(mix(self.hashes ^ seed), starts) if len(starts) else np.empty(0, np.uint64)
+                         for seed in seeds(_LEAST, 7000)], axis=1)
 
     def text(self, d: int) -> bytes:
         """The normalised words of text ``d``."""
@@ -124,16 +141,17 @@ def _band_keys(samples: np.ndarray, bands: int, rows: int) -> np.ndarray:
 def _signatures(idf, bands: int, rows: int):
     def sign(batches):
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for lo, hi in blocks(texts, _CHUNK):
-                sets = WeightedShingles(texts[lo:hi], idf.value)
+            ids = batch.column(0)
+            for lo, texts in text_blocks(batch.column(1), _CHUNK):
+                hi = lo + len(texts)
+                sets = WeightedShingles(texts, idf.value)
                 filled = np.flatnonzero(np.diff(sets.bounds))
                 keys, sketches = [None] * (hi - lo), [None] * (hi - lo)
                 if len(filled):
                     samples = weighted_samples(sets.hashes, sets.weights, sets.bounds[filled], bands * rows)
                     for d, row, sample in zip(filled.tolist(), _band_keys(samples, bands, rows), samples.astype(np.uint8)):
                         keys[d], sketches[d] = row, sample.tobytes()
-                same = [blake2b(b" ".join(sets.text(d).split()) if keys[d] is not None else b"\0" + (texts[lo + d] or b""),
+                same = [blake2b(b" ".join(sets.text(d).split()) if keys[d] is not None else b"\0" + (texts[d] or b""),
                                 digest_size=16).digest() for d in range(hi - lo)]
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(lo, hi - lo), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
@@ -142,43 +160,75 @@ def _signatures(idf, bands: int, rows: int):
     return sign
 
 
-def _local_counts(share: float, wanted=None):
-    """Documents per shingle, block by block: those in ``share`` of a block's
-    documents or more, or only the ``wanted`` ones."""
+_UNWEIGHTED = np.empty(0, np.uint64), np.empty(0), 1.0
+
+
+def _min_hashes(batches):
+    for batch in batches:
+        for _, texts in text_blocks(batch.column(0), _CHUNK):
+            least = WeightedShingles(texts, _UNWEIGHTED).least()
+            yield pa.RecordBatch.from_arrays([pa.array(least.ravel().view(np.int64))], names=["least"])
+
+
+def _feature_counts(groups):
+    """Documents per feature in units of 1 / ``_ONE``, in parts of ``_PART`` features; part -1 counts all documents.
+
+    ``groups`` holds the min-hashes that many documents share, and how many.  The
+    second largest number of a text's own tells how many copies it has, since a
+    single passage that it has in common with others rarely gives two of them.
+    """
     def count(batches):
+        shared, sizes = groups.value
+        counts, documents = np.zeros(1 << FEATURE_BITS, dtype=np.int64), 0
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for lo, hi in blocks(texts, 4 << 20):
-                hashes = WeightedShingles(texts[lo:hi], (np.empty(0, np.uint64), np.empty(0), 1.0)).hashes
-                if wanted is not None:
-                    hashes = hashes[np.isin(hashes, wanted.value)]
-                found, times = np.unique(hashes, return_counts=True)
-                keep = times >= (share * (hi - lo) if wanted is None else 1)
-                yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(times[keep])],
-                                                 names=["shingle", "n"])
+            for _, texts in text_blocks(batch.column(0), _CHUNK):
+                sets = WeightedShingles(texts, _UNWEIGHTED)
+                least = sets.least()
+                copies = np.ones(least.shape, dtype=np.int64)
+                if len(shared):
+                    at = np.minimum(np.searchsorted(shared, least), len(shared) - 1)
+                    copies = np.where(shared[at] == least, sizes[at], 1)
+                share = np.maximum(1, _ONE // np.sort(copies, axis=1)[:, -2])
+                lengths = np.diff(sets.bounds)
+                np.add.at(counts, sets.features().astype(np.int64), np.repeat(share, lengths[lengths > 0]))
+                documents += int(share.sum())
+        parts = counts.reshape(-1, _PART)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *used.tolist()], pa.int32()),
+                                          pa.array([np.array([documents]), *parts[used]], pa.list_(pa.int64()))], names=["part", "counts"])
     return count
 
 
-def inverse_frequencies(texts: DataFrame, common: float = 0.5) -> tuple[np.ndarray, np.ndarray, float]:
-    """Shingles in more than ``common`` of all documents with their weights, and the weight of all others.
+def _add_up(part: pa.Table) -> pa.Table:
+    total = sum(counts.values.to_numpy() for counts in part["counts"])
+    return pa.table({"part": part["part"][:1], "counts": pa.array([total], pa.list_(pa.int64()))})
 
-    A shingle in a share s of all documents is in at least s / 2 of the documents
-    of blocks that together hold half of them, so counting those finds every
-    candidate; there are at most 4 / s times as many as a document has shingles.
-    The candidates are then counted exactly.
-    """
-    spark, n = texts.sparkSession, texts.count()
-    rare = float(np.log1p(1 / common))
 
-    def total(counts, least: float):
-        return (texts.mapInArrow(counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least).orderBy("shingle").toArrow())
+def inverse_frequencies(texts: DataFrame, common: float = 0.0) -> tuple[np.ndarray, np.ndarray, float]:
+    """Features of shingles with their weights, and the weight of all others.
 
-    found = total(_local_counts(common / 2), common * n / 2)
-    if found.num_rows:
-        wanted = spark.sparkContext.broadcast(found["shingle"].to_numpy().view(np.uint64))
-        found = total(_local_counts(0, wanted), common * n)
-    return (found["shingle"].to_numpy().view(np.uint64), np.log1p(n / np.maximum(1, found["n"].to_numpy())), rare)
+    The weight is ln(1 + documents / documents with the shingle), where a group of
+    copies counts as about one document; groups of less than 1 / ``_KNOWN_GROUPS``
+    of all documents may count in full.  Shingles in fewer than ``common`` of all
+    documents weigh as much as those in as many.
+    """
+    spark, content = texts.sparkSession, texts.select("text")
+    least = max(1, texts.count() // _KNOWN_GROUPS)
+    shared = (content.mapInArrow(_min_hashes, "least long").groupBy("least").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > least).toArrow())
+    keys = shared["least"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    groups = spark.sparkContext.broadcast((keys[order], shared["n"].to_numpy()[order]))
+    schema = "part int, counts array<long>"
+    found = content.mapInArrow(_feature_counts(groups), schema).groupBy("part").applyInArrow(_add_up, schema).toArrow()
+    parts = dict(zip(found["part"].to_pylist(), (counts.values.to_numpy() for counts in found["counts"])))
+    documents = max(1, int(parts.pop(-1, [0])[0]))
+    counts = np.zeros(1 << FEATURE_BITS, dtype=np.int64)
+    for part, values in parts.items():
+        counts[part * _PART:(part + 1) * _PART] = values
+    fewest = max(_ONE, common * documents)
+    known = np.flatnonzero(counts > fewest)
+    return known.astype(np.uint32), np.log1p(documents / counts[known]).astype(np.float32), float(np.log1p(documents / fewest))
 
 
 def _distances(idf):
@@ -354,7 +404,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS,
-                          common: float = 0.5) -> DataFrame:
+                          common: float = 0.0) -> DataFrame:
     """One row per document: (doc_id, group_id), the smallest id of its group."""
     spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 SPACE = 32
@@ -107,3 +109,17 @@ def blocks(texts: list[bytes | None], most: int = BLOCK_BYTES) -> Iterator[tuple
             first, size = i + 1, 0
     if first < len(texts):
         yield first, len(texts)
+
+
+def text_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes | None]]]:
+    """An Arrow column of texts in blocks of about ``most`` bytes, each with the place of its first text.
+
+    Only one block at a time is held as Python objects.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(column):
+        before = ends[first - 1] if first else 0
+        last = min(len(column), int(np.searchsorted(ends, before + most)) + 1)
+        yield first, column.slice(first, last - first).to_pylist()
+        first = last

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 
 from ledgerlink.llm.near_duplicates import (
-    WeightedShingles, connected_groups, near_duplicate_groups, similarities, weighted_samples)
+    WeightedShingles, connected_groups, inverse_frequencies, near_duplicate_groups, similarities, weighted_samples)
 from ledgerlink.llm.words import mix, seeds
 
 
@@ -93,3 +93,15 @@ def test_chains_form_one_group(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (101, 102)]
     found = dict(map(tuple, connected_groups(spark.createDataFrame(links, "head long, id long")).collect()))
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100}
+
+
+def test_weights_follow_how_many_documents_have_a_shingle(make_documents):
+    """A notice in a fifth of all texts weighs less than their own words; many copies do not make a text common."""
+    draw = random.Random(12)
+    text = lambda n: " ".join(f"w{draw.randint(0, 50000)}" for _ in range(n))
+    notice, copied = text(5), text(40)
+    texts = [text(40) + (" " + notice if i % 5 == 0 else "") for i in range(200)] + [f"{copied} edit{i}" for i in range(100)]
+    documents = make_documents(texts).selectExpr("doc_id as id", "cast(text as binary) as text")
+    idf = inverse_frequencies(documents)
+    common, own, shared = (WeightedShingles([t.encode()], idf).weights.mean() for t in (notice, texts[1], copied))
+    assert common < 2.2 < 4 < min(own, shared)
