@@ -56,3 +56,13 @@ def test_all_stages(spark, tmp_path):
     assert sorted(seen["sharding"]) == sorted(seen["mixing"])
     result = run(spark, str(tmp_path))
     assert sorted(r["doc_id"] for r in result.collect()) == sorted(seen["mixing"]) and result.columns[-1] == "shard"
+
+
+def test_copies_under_different_notices_are_near_duplicates(spark, make_documents):
+    """Notices that half of all texts carry weigh little against the text between them."""
+    draw = random.Random(21)
+    text = lambda n: " ".join(f"w{draw.randint(0, 50000)}" for _ in range(n))
+    notices, copied = (text(30), text(30)), text(150)
+    texts = [f"{notices[i % 2]} {text(150)}" for i in range(200)] + [f"{notice} {copied}" for notice in notices]
+    kept = drop_near_duplicates(spark, make_documents(texts), "")
+    assert {r["doc_id"] for r in kept.collect()} == set(range(201))
