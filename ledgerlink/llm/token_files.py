@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +27,7 @@ from .words import blocks
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
 PIECES_KEPT = 500_000
+PIECES_JOINED = 64
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
 
@@ -62,9 +62,13 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.widths = np.zeros(max([*self.tokenizer.get_vocab().values(), *added]) + 1, dtype=np.int64)
+        for token, number in self.tokenizer.get_vocab().items():  # one character stands for each byte
+            self.widths[number] = len(token.encode() if number in added else token)
         self.numbers = _Numbers({None: 0})  # None ends a text
         self.ids = np.array([end_id], dtype=np.int32)
-        self.ends = np.array([0, 1], dtype=np.int64)
+        self.starts, self.sizes = np.array([0]), np.array([1])
 
     def _number(self, texts: list[str]) -> np.ndarray:
         pieces: list[str | tuple[str] | None] = []
@@ -80,6 +84,41 @@ class PieceEncoder:
         first, *others = _CUT.split(text)
         return np.array([self.numbers[p] for p in [(first,), *((" " + o,) for o in others), None]])
 
+    def _encode_alone(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has."""
+        sizes, ids = [], []
+        for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
+            sizes.append(len(found))
+            ids += found.ids
+        return np.array(ids, dtype=np.int32), np.array(sizes, dtype=np.int64)
+
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that begin with a single space and have no white space at their end.
+
+        Many are encoded as one text and told apart by the bytes their ids stand for.
+        """
+        ids, _ = self._encode_alone(["".join(pieces[i:i + PIECES_JOINED]) for i in range(0, len(pieces), PIECES_JOINED)])
+        if not pieces:
+            return ids, np.empty(0, dtype=np.int64)
+        wanted = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in pieces])
+        reached = np.cumsum(self.widths[ids])
+        last = np.searchsorted(reached, wanted)
+        if last[-1] != len(ids) - 1 or not np.array_equal(reached[last], wanted):
+            return self._encode_alone(pieces)  # the vocabulary lacks some bytes
+        return ids, np.diff(last, prepend=-1)
+
+    def _learn(self, new: list[str | tuple[str]]) -> None:
+        """Keep the ids of pieces numbered lately, in the order of their numbers."""
+        inner = np.fromiter((isinstance(p, str) for p in new), dtype=bool, count=len(new))
+        joined, joined_sizes = self._encode_joined([" " + p for p in new if isinstance(p, str)])
+        alone, alone_sizes = self._encode_alone([p[0] for p in new if not isinstance(p, str)])
+        sizes, starts = np.empty(len(new), dtype=np.int64), np.empty(len(new), dtype=np.int64)
+        sizes[inner], sizes[~inner] = joined_sizes, alone_sizes
+        starts[inner] = len(self.ids) + np.cumsum(joined_sizes) - joined_sizes
+        starts[~inner] = len(self.ids) + len(joined) + np.cumsum(alone_sizes) - alone_sizes
+        self.starts, self.sizes = np.concatenate((self.starts, starts)), np.concatenate((self.sizes, sizes))
+        self.ids = np.concatenate((self.ids, joined, alone))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with its end id, and where each text ends."""
         known = len(self.numbers), len(self.ids)
@@ -90,18 +129,14 @@ class PieceEncoder:
             numbers = np.concatenate([self._number_spaced(text) if part.min() < 0 else part
                                       for text, part in zip(texts, parts)])
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [" " + p if isinstance(p, str) else p[0] for p in new], add_special_tokens=False)]
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), dtype=np.int32)))
-        starts = self.ends[numbers]
-        sizes = self.ends[numbers + 1] - starts
+            self._learn(new)
+        starts, sizes = self.starts[numbers], self.sizes[numbers]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1])]
         if len(self.numbers) > PIECES_KEPT:
             for piece in new:
                 del self.numbers[piece]
-            self.ends, self.ids = self.ends[:known[0] + 1], self.ids[:known[1]]
+            self.starts, self.sizes, self.ids = self.starts[:known[0]], self.sizes[:known[0]], self.ids[:known[1]]
         return ids, ends[numbers == 0]
 
 

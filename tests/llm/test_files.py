@@ -116,3 +116,14 @@ def test_fingerprints(make_documents):
     spark_rows = make_documents(marks).select("doc_id", F.col("text").alias("mark"))
     near = {r[0]: r[1] for r in spark_rows.select("doc_id", fuzzy_hash.likeness(F.lit(marks[0]), F.col("mark"))).collect()}
     assert near[8] == 1 and near[1] > 0.9 and near[2] < 0.3 and near[3] == 0
+
+
+def test_pieces_encoded_together_have_the_ids_they_have_alone():
+    from pathlib import Path
+    encoder = token_files.PieceEncoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(), 0)
+    pieces = [f" {word}{i}" for i in range(50) for word in ("plain", "d'été,", "漢字", "a.\nB", "<|endoftext|>", "\x00")]
+    for pieces in (pieces, []):
+        for together, alone in zip(encoder._encode_joined(pieces), encoder._encode_alone(pieces)):
+            assert together.tolist() == alone.tolist()
+    encoder.widths[:] = 1  # as if the vocabulary did not stand for bytes
+    assert encoder._encode_joined([" one", " two"])[0].tolist() == encoder._encode_alone([" one", " two"])[0].tolist()
