@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerlink.streaming.keyed import BUCKET, CHARGES, KeyedReconciler
+from ledgerlink.streaming.keyed import BUCKET, CHARGES, KeyedReconciler, annotate_keys
 
 
 def charge(i):
@@ -36,3 +36,14 @@ def test_shared_folder_is_required_on_a_cluster():
     context = SimpleNamespace(master="yarn", _jsc=SimpleNamespace(sc=lambda: SimpleNamespace(getCheckpointDir=lambda: unset)))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(conf=SimpleNamespace(get=lambda *a: None), sparkContext=context))
+
+
+def test_pairs_of_a_frequent_amount_are_not_shuffled(spark):
+    """Orders are reduced and counted before they meet the charges; nothing groups the pairs afterwards."""
+    charges = spark.sql("select 1L account_id, string(id) id, date'2024-01-02' date, if(id < 3, -5L, -6L) amount from range(4)")
+    orders = spark.sql("select 1L account_id, string(id div 2) order_id, date'2024-01-01' order_date, -5L total_charged, 'memo' memo from range(4)")
+    found = annotate_keys(charges, orders, spark.sql("select 1L account_id, date'2024-01-01' bound"))
+    assert sorted((r["id"], r["order_id"] or "", r["memo"], r["candidate_count"]) for r in found.collect()) == [
+        (c, o, "memo", 2) for c in "012" for o in "01"] + [("3", "", "No match found", 0)]
+    above = found._jdf.queryExecution().sparkPlan().toString().split("Join")[0]
+    assert "Aggregate" not in above and "Window" not in above
