@@ -31,9 +31,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .words import Words, blocks
+from .words import Words, text_blocks
 
 FILTER_BITS = 24
+_CHUNK = 1 << 18
 _WINDOWS = "id {id}, n_words long, start int, length int, fingerprint long, words binary"
 
 
@@ -58,9 +59,9 @@ def _scan(lengths, gram: int, known=None):
     """
     def scan(batches):
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for lo, hi in blocks(texts):
-                words = Words(texts[lo:hi])
+            ids = batch.column(0)
+            for lo, texts in text_blocks(batch.column(1), _CHUNK):
+                words = Words(texts)
                 counts, owner = words.counts(), words.text_of()
                 rows = []
                 wanted = sorted({lengths(n) for n in counts.tolist() if n}) if callable(lengths) else lengths
