@@ -32,3 +32,9 @@ def test_sets_grow_without_joins(spark):
     want = sorted((a, list(c), c[0], c[-1], sum(prices[i] for i in c), k)
                   for a in (1, 2) for k in (1, 2, 3) for c in combinations(range(5), k))
     assert sorted(tuple(r) for r in sets.collect()) == want
+
+
+def test_totals_are_not_gathered_before_they_meet_the_charges(spark):
+    found = unexplained_charges(*rows(spark))
+    assert "Aggregate" not in plan(found).split("Generate")[0]
+    assert [r["id"] for r in found.collect()] == ["none"]
