@@ -38,3 +38,11 @@ def test_totals_are_not_gathered_before_they_meet_the_charges(spark):
     found = unexplained_charges(*rows(spark))
     assert "Aggregate" not in plan(found).split("Generate")[0]
     assert [r["id"] for r in found.collect()] == ["none"]
+
+
+def test_parts_of_an_order_meet_charges_of_nearby_days(spark):
+    items, ledger = rows(spark)
+    orders = spark.createDataFrame([], "account_id long, total_charged long")
+    found = explain_partial_charges(items, orders, ledger)
+    assert plan(found).count("Join ") == 2  # with the amounts charged, then with the charges
+    assert sorted((r["id"], r["lines"]) for r in found.collect()) == [("two", [1, 2]), ("two", [1, 3])]
