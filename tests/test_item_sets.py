@@ -46,3 +46,11 @@ def test_parts_of_an_order_meet_charges_of_nearby_days(spark):
     found = explain_partial_charges(items, orders, ledger)
     assert plan(found).count("Join ") == 2  # with the amounts charged, then with the charges
     assert sorted((r["id"], r["lines"]) for r in found.collect()) == [("two", [1, 2]), ("two", [1, 3])]
+
+
+def test_sets_of_a_charge_are_listed_from_stored_charges(spark):
+    items, ledger = rows(spark)
+    found = explain_charges_by_combinations(items, ledger)
+    assert plan(found).count("Join ") == 2
+    assert sorted((r["id"], r["positions"]) for r in found.collect()) == [
+        ("late", [0, 1]), ("late", [0, 2]), ("two", [0, 1]), ("two", [0, 2])]
